@@ -35,7 +35,8 @@ def overview(df: DataFrame, by: str | None = None) -> DataFrame:
         counts = df.agg(F.count(F.lit(1)).alias("n_rows")).withColumn("split", F.lit(None).cast("string"))
     else:
         counts = (
-            df.rollup(q(by).alias("__by"))
+            df.select(q(by).alias("__by"))
+            .rollup("__by")
             .agg(F.count(F.lit(1)).alias("n_rows"), F.grouping("__by").alias("__g"))
             .select(F.when(F.col("__g") == 0, F.col("__by").cast("string")).alias("split"), "n_rows")
         )

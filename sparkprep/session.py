@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -53,3 +54,25 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
         base = base[len("file:"):]
     path = os.path.join(base, "outputs", f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per Spark context).
+
+    Pandas UDFs defined in the package are pickled by reference, so workers must be
+    able to import it even when the application runs from another directory.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_sparkprep_shipped", False):
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="sparkprep-code-")
+    archive = os.path.join(folder, "sparkprep.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.join("sparkprep", os.path.relpath(full, root)))
+    sc.addPyFile(archive)
+    sc._sparkprep_shipped = True
