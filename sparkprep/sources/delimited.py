@@ -44,12 +44,20 @@ def write_csv(df: DataFrame, path: str, exclude: Sequence[str] = ()) -> None:
     as_text(df.select(*[q(c) for c in keep])).write.options(**CSV_OPTIONS).mode("errorifexists").csv(path)
 
 
+# Read-side marker of a quoted empty field, so that it comes back as "" and not null.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder written by ``write_csv`` back with every column as text."""
-    return (
+    """Read a folder written by ``write_csv`` back with every column as text.
+
+    An unquoted empty field is null and a quoted one (``""``) the empty string.
+    """
+    df = (
         spark.read.options(**{k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"})
         .option("multiLine", "true")
         .option("inferSchema", "false")
-        .option("emptyValue", "")
+        .option("emptyValue", _EMPTY_MARK)
         .csv(path)
     )
+    return df.withColumns({c: F.when(q(c) == _EMPTY_MARK, F.lit("")).otherwise(q(c)) for c in df.columns})
