@@ -103,7 +103,8 @@ def exact_quantiles_with(df: DataFrame, cols: Sequence[str], probs: Sequence[flo
         return result, extras
 
     bracketed = (
-        df.select(F.explode(F.array_compact(F.array(*entries))).alias("e"))
+        df.select(F.explode(F.array(*entries)).alias("e"))
+        .where(F.col("e").isNotNull())
         .select("e.j", "e.k", "e.v")
         .groupBy("j", "k", "v")
         .agg(F.count(F.lit(1)).alias("cnt"))

@@ -30,7 +30,7 @@ def first_digit_run(s: Column, strip_zeros: bool = False) -> Column:
     """
     run = F.nullif(F.regexp_extract(s, r"[0-9]+", 0), F.lit(""))
     if strip_zeros:
-        run = F.regexp_replace(run, r"^0+(?=[0-9])", "")
+        run = F.when(run.isNotNull(), F.coalesce(F.nullif(F.ltrim(run, F.lit("0")), F.lit("")), F.lit("0")))
     return run
 
 

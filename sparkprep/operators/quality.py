@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkprep.functions import stats
-from sparkprep.functions.text import CURRENCY_PATTERN, HTTP_PREFIX_PATTERN, currency_number, first_digit_run, strip_http_prefix
+from sparkprep.functions.text import CURRENCY_PATTERN, HTTP_PREFIX_PATTERN, currency_number, strip_http_prefix
 from sparkprep.operators.columns import columns_of_kind, is_missing, q
 from sparkprep.operators.ordered import flag_repeats
 
@@ -191,21 +191,41 @@ def cell_issue_structs(
                 out.append(F.when(outside_fences(v, lo, hi), _issue(5, c, positions[c], CAUSES[5], raw, _lit_str(st.median[c]), ADVICE[5])))
     for c in [c for c in ordered_cols if c in set(strings)]:
         s = q(c)
-        is_currency = s.rlike(CURRENCY_PATTERN)
+        p = positions[c]
+        is_currency, run, is_url = F.col(f"__cur{p}"), F.col(f"__run{p}"), F.col(f"__url{p}")
         if 6 in rules:
-            out.append(F.when(is_currency, _issue(6, c, positions[c], CAUSES[6], s, currency_number(s).cast("string"), ADVICE[6])))
+            out.append(F.when(is_currency, _issue(6, c, p, CAUSES[6], s, currency_number(s).cast("string"), ADVICE[6])))
         if 7 in rules:
-            out.append(F.when(s.rlike("[0-9]") & ~is_currency, _issue(7, c, positions[c], CAUSES[7], s, first_digit_run(s, strip_zeros=True), ADVICE[7])))
+            # the first digit run without leading zeros, kept as text (it can outgrow bigint)
+            digits = F.coalesce(F.nullif(F.ltrim(run, F.lit("0")), F.lit("")), F.lit("0"))
+            out.append(F.when((run != "") & ~is_currency, _issue(7, c, p, CAUSES[7], s, digits, ADVICE[7])))
         if 8 in rules:
-            out.append(F.when(s.rlike(HTTP_PREFIX_PATTERN), _issue(8, c, positions[c], CAUSES[8], s, strip_http_prefix(s), ADVICE[8])))
+            out.append(F.when(is_url, _issue(8, c, p, CAUSES[8], s, strip_http_prefix(s), ADVICE[8])))
     return out
 
 
+def with_rule_inputs(df: DataFrame, strings: Sequence[str], positions: dict[str, int]) -> DataFrame:
+    """Evaluate each text rule's regular expressions once per cell, as helper columns.
+
+    Rules 6 to 8 share them; computing them below the explode keeps each regex to one
+    evaluation per cell instead of one per use.
+    """
+    helpers = {}
+    for c in strings:
+        p = positions[c]
+        helpers[f"__cur{p}"] = q(c).rlike(CURRENCY_PATTERN)
+        helpers[f"__run{p}"] = F.regexp_extract(q(c), r"[0-9]+", 0)
+        helpers[f"__url{p}"] = q(c).rlike(HTTP_PREFIX_PATTERN)
+    return df.withColumns(helpers) if helpers else df
+
+
 def explode_issues(df: DataFrame, id_col: str, structs: list[Column]) -> DataFrame:
     """Explode the per-row issue arrays into the issue table (typed even when empty)."""
     if not structs:
         return df.sparkSession.createDataFrame([], ISSUE_SCHEMA)
-    issues = df.select(q(id_col).cast("long").alias("row_id"), F.explode(F.array_compact(F.array(*structs))).alias("i"))
+    # explode the array with its nulls and filter afterwards: array_compact is a
+    # higher-order function, which would keep every rule out of code generation
+    issues = df.select(q(id_col).cast("long").alias("row_id"), F.explode(F.array(*structs)).alias("i")).where(F.col("i").isNotNull())
     return issues.select("row_id", "i.col", "i.col_pos", "i.rule_order", "i.cause", "i.value", "i.sugg_val", "i.sugg_text")
 
 
@@ -246,7 +266,8 @@ def scan_issues(
     st = scan_statistics(df, columns, numeric, iqr_k)
     if stats_out is not None:
         stats_out.append(st)
-    cells = explode_issues(df, id_col, cell_issue_structs(df, numeric, strings, positions, st, miss_thr))
+    prepared = with_rule_inputs(df, strings, positions)
+    cells = explode_issues(prepared, id_col, cell_issue_structs(prepared, numeric, strings, positions, st, miss_thr))
     return duplicate_issues(df, id_col).unionByName(cells)
 
 

@@ -23,8 +23,9 @@ ISSUE_COLUMNS = ["row_id", "col", "rule_order", "cause", "value", "sugg_val"]
 def row_issues(rows: DataFrame, id_col: str, numeric: Sequence[str], strings: Sequence[str]) -> DataFrame:
     """Row-local issues of a (streaming or static) DataFrame of rows."""
     positions = {c: i for i, c in enumerate(rows.columns) if c != id_col}
-    structs = quality.cell_issue_structs(rows, numeric, strings, positions, None, rules=ROW_LOCAL_RULES)
-    return quality.explode_issues(rows, id_col, structs).select(*ISSUE_COLUMNS)
+    prepared = quality.with_rule_inputs(rows, strings, positions)
+    structs = quality.cell_issue_structs(prepared, numeric, strings, positions, None, rules=ROW_LOCAL_RULES)
+    return quality.explode_issues(prepared, id_col, structs).select(*ISSUE_COLUMNS)
 
 
 def start(rows: DataFrame, id_col: str, numeric: Sequence[str], strings: Sequence[str], table: str, checkpoint: str, available_now: bool = True):
