@@ -4,7 +4,7 @@ A token is, left to right: the literal ``[MASK]``; else a maximal run of Unicode
 letters or digits, lower-cased; else one non-whitespace character. That rule is one
 regular expression, so tokenising needs no Python worker.
 
-Vocabulary lookups use a map column built once from the vocabulary table and
+Vocabulary lookups use hash buckets built once from the vocabulary table and
 broadcast to every task, after checking the vocabulary's size. Larger vocabularies
 fall back to exploding the tokens and joining, which shuffles instead.
 """
@@ -22,7 +22,7 @@ TOKEN_PATTERN = r"(?U)\[MASK\]|[\p{L}\p{N}]+|\S"
 
 PAD_ID, UNK_ID, CLS_ID, SEP_ID, MASK_ID = 0, 1, 2, 3, 4
 
-# Largest vocabulary shipped to tasks as a broadcast map.
+# Largest vocabulary shipped to tasks as broadcast lookup buckets.
 MAP_VOCAB_LIMIT = 500_000
 
 
@@ -32,31 +32,53 @@ def tokenize(text: Column) -> Column:
 
 
 def vocab_maps(vocab: DataFrame) -> DataFrame:
-    """One row holding ``tok2id`` and ``id2tok`` maps (size-checked before use)."""
+    """One row holding the vocabulary as hash buckets (token -> id) and an id-indexed
+    token array (id -> token), after checking the vocabulary's size.
+
+    Spark looks keys up in a map column by scanning every key, so a map would cost one
+    comparison per vocabulary entry and token. Buckets keyed by ``hash(token)`` make a
+    lookup one array access plus a filter over a handful of entries.
+    """
     n = vocab.limit(MAP_VOCAB_LIMIT + 1).count()
     if n > MAP_VOCAB_LIMIT:
         raise ValueError(f"vocabulary larger than {MAP_VOCAB_LIMIT} entries; use ids_by_join")
-    entries = F.collect_list(F.struct(F.col("token"), F.col("token_id").cast("int")))
-    back = F.collect_list(F.struct(F.col("token_id").cast("int"), F.col("token")))
-    return vocab.agg(F.map_from_entries(entries).alias("__tok2id"), F.map_from_entries(back).alias("__id2tok"))
+    n_buckets = max(1, 2 * n)
+    rows = vocab.select(
+        F.col("token"), F.col("token_id").cast("int").alias("id"), F.pmod(F.hash(F.col("token")), F.lit(n_buckets)).alias("b")
+    ).collect()
+    buckets: list[list[tuple[str, int]]] = [[] for _ in range(n_buckets)]
+    top = max((r["id"] for r in rows), default=-1)
+    by_id: list[str | None] = [None] * (top + 1)
+    for r in rows:
+        buckets[r["b"]].append((r["token"], r["id"]))
+        if r["id"] >= 0:
+            by_id[r["id"]] = r["token"]
+    schema = "__buckets array<array<struct<token:string,id:int>>>, __id2tok array<string>, __nb int"
+    return vocab.sparkSession.createDataFrame([(buckets, by_id, n_buckets)], schema)
 
 
 def with_vocab(df: DataFrame, vocab: DataFrame) -> DataFrame:
-    """Attach the broadcast vocabulary maps to every row (a one-row broadcast join)."""
+    """Attach the broadcast vocabulary lookup to every row (a one-row broadcast join)."""
     return df.crossJoin(F.broadcast(vocab_maps(vocab)))
 
 
 def ids_of(tokens: Column, unk_id: int = UNK_ID) -> Column:
-    """Token strings to ids through the attached map; unknown tokens get ``unk_id``."""
-    return F.transform(tokens, lambda t: F.coalesce(F.element_at(F.col("__tok2id"), t), F.lit(unk_id)))
+    """Token strings to ids through the attached lookup; unknown tokens get ``unk_id``."""
+
+    def lookup(t):
+        bucket = F.element_at(F.col("__buckets"), F.pmod(F.hash(t), F.col("__nb")) + 1)
+        hit = F.filter(bucket, lambda e: e["token"] == t)
+        return F.coalesce(F.get(hit, 0)["id"], F.lit(unk_id))
+
+    return F.transform(tokens, lookup)
 
 
 def tokens_of(ids: Column) -> Column:
-    return F.transform(ids, lambda i: F.element_at(F.col("__id2tok"), i))
+    return F.transform(ids, lambda i: F.get(F.col("__id2tok"), i))
 
 
 def drop_vocab(df: DataFrame) -> DataFrame:
-    return df.drop("__tok2id", "__id2tok")
+    return df.drop("__buckets", "__id2tok", "__nb")
 
 
 def ids_by_join(df: DataFrame, key: str, tokens: str, vocab: DataFrame, out: str = "ids", unk_id: int = UNK_ID) -> DataFrame:
