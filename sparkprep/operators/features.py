@@ -81,7 +81,7 @@ def exact_split(df: DataFrame, key: str, seed: int = 0, holdout_share: float = 0
     Rows are ranked by a seeded hash of the key (ties by key), gaplessly; the first
     ``test`` ranks are test, the next ones validation, the rest train.
     """
-    ranked = with_row_id(df, [seeded_hash(seed, q(key)), q(key)], out="__rank")
+    ranked = with_row_id(df, [seeded_hash(seed, q(key)), q(key)], out="__rank", materialize=True)
     n = ranked.count()
     holdout = math.ceil(holdout_share * n - 1e-9)
     test = math.ceil(holdout / 2)
@@ -89,14 +89,14 @@ def exact_split(df: DataFrame, key: str, seed: int = 0, holdout_share: float = 0
     return ranked.withColumn(out, F.when(r < test, "test").when(r < holdout, "validation").otherwise("train")).drop("__rank")
 
 
-def positions_within(df: DataFrame, groups: Sequence[str], order: Sequence[Column], out: str = "position") -> DataFrame:
+def positions_within(df: DataFrame, groups: Sequence[str], order: Sequence[Column], out: str = "position", materialize: bool = True) -> DataFrame:
     """Gapless position from 0 inside each group, without one window per group.
 
     A global gapless id over (groups, order) minus each group's first id, which comes
     from a group-by over the ids (one row per group).
     """
     g = [F.col(c) for c in groups]
-    ranked = with_row_id(df, [*g, *order], out="__gid")
+    ranked = with_row_id(df, [*g, *order], out="__gid", materialize=materialize)
     firsts = ranked.groupBy(*groups).agg(F.min("__gid").alias("__first"))
     return ranked.join(firsts, list(groups)).withColumn(out, F.col("__gid") - F.col("__first")).drop("__gid", "__first")
 

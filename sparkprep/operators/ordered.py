@@ -40,17 +40,25 @@ def drop_duplicates(df: DataFrame, id_col: str, keys: Sequence[str] | None = Non
     return flag_repeats(df, id_col, keys).where(~F.col("__repeat")).drop("__repeat", "__first")
 
 
-def with_row_id(df: DataFrame, order: Sequence[Column], out: str = "row_id", partitions: int | None = None) -> DataFrame:
+def with_row_id(
+    df: DataFrame, order: Sequence[Column], out: str = "row_id", partitions: int | None = None, materialize: bool = False
+) -> DataFrame:
     """Number rows 0..n-1 without gaps in the total order ``order``.
 
     The rows are range-partitioned and sorted on the order, then checkpointed so that
     partition numbers and positions are fixed; each row's id is its partition's offset
     (from a table with one row per partition) plus its position inside the partition.
     ``order`` must be a total order (end it with a unique column).
+
+    Range partitioning first samples its input in a job of its own, which evaluates the
+    whole upstream plan once more. ``materialize`` checkpoints the input first, for
+    inputs that are expensive to compute (parsed, decoded or joined rows).
     """
     spark = df.sparkSession
     work_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if materialize:
+        df = df.checkpoint(eager=True)
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     tagged = ordered.withColumn("__pid", F.spark_partition_id()).withColumn("__mid", F.monotonically_increasing_id())
     counts = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))

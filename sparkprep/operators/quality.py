@@ -49,6 +49,8 @@ ISSUE_SCHEMA = T.StructType(
     ]
 )
 
+ISSUE_STRUCT = T.StructType([f for f in ISSUE_SCHEMA.fields if f.name != "row_id"])
+
 # Cause label of each rule, by rule_order.
 CAUSES = {
     1: "duplicate row",
@@ -157,14 +159,14 @@ def cell_issue_structs(
     st: ScanStats | None,
     miss_thr: float = 0.5,
     rules: Sequence[int] = (2, 3, 4, 5, 6, 7, 8),
-) -> list[Column]:
-    """One ``when(condition, issue struct)`` per (rule, column) for rules 2 to 8.
+) -> list[tuple[Column, Column]]:
+    """One ``(condition, issue struct)`` pair per (rule, column) for rules 2 to 8.
 
     Rules 3, 4, 6, 7 and 8 need no statistics (``st`` may be ``None`` for them).
     """
     rules = set(rules)
     numeric_set = set(numeric)
-    out: list[Column] = []
+    out: list[tuple[Column, Column]] = []
     ordered_cols = sorted(positions, key=positions.get)
     if 2 in rules:
         for c in ordered_cols:
@@ -177,30 +179,30 @@ def cell_issue_structs(
             else:
                 m = st.mode.get(c)
                 sugg, text = _lit_str("UNK" if m is None else m), ADVICE["2s"]
-            out.append(F.when(is_missing(df, c), _issue(2, c, positions[c], cause, F.lit(None), sugg, text)))
+            out.append((is_missing(df, c), _issue(2, c, positions[c], cause, F.lit(None), sugg, text)))
     for c in [c for c in ordered_cols if c in numeric_set]:
         v = stats.present(df, c)
         raw = q(c)
         if 3 in rules and isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
-            out.append(F.when(F.abs(v) == F.lit(float("inf")), _issue(3, c, positions[c], CAUSES[3], raw, F.lit(None), ADVICE[3])))
+            out.append((F.abs(v) == F.lit(float("inf")), _issue(3, c, positions[c], CAUSES[3], raw, F.lit(None), ADVICE[3])))
         if 4 in rules:
-            out.append(F.when(v < 0, _issue(4, c, positions[c], CAUSES[4], raw, F.lit("0"), ADVICE[4])))
+            out.append((v < 0, _issue(4, c, positions[c], CAUSES[4], raw, F.lit("0"), ADVICE[4])))
         if 5 in rules:
             lo, hi = st.fences[c]
             if lo is not None or hi is not None:
-                out.append(F.when(outside_fences(v, lo, hi), _issue(5, c, positions[c], CAUSES[5], raw, _lit_str(st.median[c]), ADVICE[5])))
+                out.append((outside_fences(v, lo, hi), _issue(5, c, positions[c], CAUSES[5], raw, _lit_str(st.median[c]), ADVICE[5])))
     for c in [c for c in ordered_cols if c in set(strings)]:
         s = q(c)
         p = positions[c]
         is_currency, run, is_url = F.col(f"__cur{p}"), F.col(f"__run{p}"), F.col(f"__url{p}")
         if 6 in rules:
-            out.append(F.when(is_currency, _issue(6, c, p, CAUSES[6], s, currency_number(s).cast("string"), ADVICE[6])))
+            out.append((is_currency, _issue(6, c, p, CAUSES[6], s, currency_number(s).cast("string"), ADVICE[6])))
         if 7 in rules:
             # the first digit run without leading zeros, kept as text (it can outgrow bigint)
             digits = F.coalesce(F.nullif(F.ltrim(run, F.lit("0")), F.lit("")), F.lit("0"))
-            out.append(F.when((run != "") & ~is_currency, _issue(7, c, p, CAUSES[7], s, digits, ADVICE[7])))
+            out.append(((run != "") & ~is_currency, _issue(7, c, p, CAUSES[7], s, digits, ADVICE[7])))
         if 8 in rules:
-            out.append(F.when(is_url, _issue(8, c, p, CAUSES[8], s, strip_http_prefix(s), ADVICE[8])))
+            out.append((is_url, _issue(8, c, p, CAUSES[8], s, strip_http_prefix(s), ADVICE[8])))
     return out
 
 
@@ -219,13 +221,19 @@ def with_rule_inputs(df: DataFrame, strings: Sequence[str], positions: dict[str,
     return df.withColumns(helpers) if helpers else df
 
 
-def explode_issues(df: DataFrame, id_col: str, structs: list[Column]) -> DataFrame:
-    """Explode the per-row issue arrays into the issue table (typed even when empty)."""
-    if not structs:
+def explode_issues(df: DataFrame, id_col: str, rules: list[tuple[Column, Column]]) -> DataFrame:
+    """Explode the per-row issues into the issue table (typed even when empty).
+
+    Each (condition, issue) pair contributes a one-element array when its condition
+    holds and an empty one otherwise; their concatenation holds exactly the row's
+    issues, so the explode generates no placeholder rows and carries only the row id.
+    Everything stays inside one code-generated stage (no higher-order functions).
+    """
+    if not rules:
         return df.sparkSession.createDataFrame([], ISSUE_SCHEMA)
-    # explode the array with its nulls and filter afterwards: array_compact is a
-    # higher-order function, which would keep every rule out of code generation
-    issues = df.select(q(id_col).cast("long").alias("row_id"), F.explode(F.array(*structs)).alias("i")).where(F.col("i").isNotNull())
+    empty = F.array().cast(T.ArrayType(ISSUE_STRUCT))
+    parts = [F.when(F.coalesce(cond, F.lit(False)), F.array(issue)).otherwise(empty) for cond, issue in rules]
+    issues = df.select(q(id_col).cast("long").alias("row_id"), F.explode(F.concat(*parts)).alias("i"))
     return issues.select("row_id", "i.col", "i.col_pos", "i.rule_order", "i.cause", "i.value", "i.sugg_val", "i.sugg_text")
 
 

@@ -156,7 +156,7 @@ def impute_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first row of each group of identical rows and renumber the survivors."""
     kept = ordered.drop_duplicates(load_ledger(spark, data_dir), ID)
-    return ordered.with_row_id(kept.select(ID), [F.col(ID)], out="new_id").select(ID, "new_id")
+    return ordered.with_row_id(kept.select(ID), [F.col(ID)], out="new_id", materialize=True).select(ID, "new_id")
 
 
 def _hour_bucket(desc: bool = False):
@@ -267,7 +267,7 @@ def issue_review_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every issue beside its whole ledger row, numbered in review order from 0."""
     led = load_ledger(spark, data_dir)
     issues = ledger_issues(led).select("row_id", "col", "col_pos", "rule_order", "cause", "sugg_val")
-    numbered = ordered.with_row_id(issues, [F.col("rule_order"), F.col("col_pos"), F.col("row_id")], out="review_pos")
+    numbered = ordered.with_row_id(issues, [F.col("rule_order"), F.col("col_pos"), F.col("row_id")], out="review_pos", materialize=True)
     return repair.review_table(numbered, led, ID).select("review_pos", "row_id", "col", "rule_order", "cause", "sugg_val", *LEDGER_COLUMNS)
 
 
