@@ -18,19 +18,13 @@ from sparkprep.operators.columns import is_missing, q
 from sparkprep.operators.quality import iqr_fences, outside_fences
 
 
-def _long_rows(spark, rows: list[tuple], schema: str) -> DataFrame:
-    return spark.createDataFrame(rows, schema)
-
-
 def overview(df: DataFrame, by: str | None = None) -> DataFrame:
     """Row count, column count and each column's name, position and type.
 
     With ``by`` there is one block of rows per value of ``by`` plus one block with
     ``by`` null for the whole table. One aggregate supplies all the row counts.
     """
-    cols = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
-    schema_rows = df.sparkSession.createDataFrame(cols, "col_pos int, column_name string, data_type string")
-    n_cols = len(cols)
+    n_cols = len(df.columns)
     if by is None:
         counts = df.agg(F.count(F.lit(1)).alias("n_rows")).withColumn("split", F.lit(None).cast("string"))
     else:
@@ -40,7 +34,14 @@ def overview(df: DataFrame, by: str | None = None) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_rows"), F.grouping("__by").alias("__g"))
             .select(F.when(F.col("__g") == 0, F.col("__by").cast("string")).alias("split"), "n_rows")
         )
-    return counts.crossJoin(F.broadcast(schema_rows)).select(
+    # the schema is known on the driver: one struct per column, inlined into each count row
+    columns = F.array(
+        *[
+            F.struct(F.lit(f.name).alias("column_name"), F.lit(i).alias("col_pos"), F.lit(f.dataType.simpleString()).alias("data_type"))
+            for i, f in enumerate(df.schema.fields)
+        ]
+    )
+    return counts.select("split", "n_rows", F.inline(columns)).select(
         "split", "column_name", "col_pos", "data_type", "n_rows", F.lit(n_cols).cast("int").alias("n_cols")
     )
 

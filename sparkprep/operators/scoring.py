@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,19 +44,22 @@ def predict(df: DataFrame, make_model: Callable[[], Callable], inputs: Sequence[
     """Score rows with the caller's model, built once per task and called per Arrow batch.
 
     ``make_model()`` returns a callable taking one list of values per input column and
-    returning one output per row (for example a logits array).
+    returning one output per row (for example a logits array). Scoring is its own plan
+    node (``mapInPandas``), so the optimizer never moves the model call into another
+    operator.
     """
     ship_package(df.sparkSession)
     rtype = T._parse_datatype_string(return_type) if isinstance(return_type, str) else return_type
+    schema = T.StructType(list(df.schema.fields) + [T.StructField(out, rtype)])
+    names = list(inputs)
 
-    def score(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = make_model()
-        for cols in batches:
-            cols = cols if isinstance(cols, tuple) else (cols,)
-            yield pd.Series(list(model(*[c.tolist() for c in cols])))
+        for pdf in batches:
+            pdf[out] = list(model(*[pdf[c].tolist() for c in names]))
+            yield pdf
 
-    udf = F.pandas_udf(score, rtype)
-    return df.withColumn(out, udf(*[F.col(c) for c in inputs]))
+    return df.mapInPandas(score, schema)
 
 
 def normalise_and_rank(df: DataFrame, group: Sequence[str], score: str, out_prob: str = "score", out_rank: str = "rank") -> DataFrame:
@@ -98,12 +101,6 @@ def group_entities(tagged: DataFrame, key: str, pos: str = "pos", tag: str = "ta
     return spans.drop("__span")
 
 
-def softmax_rows(logits: Column) -> Column:
-    from sparkprep.functions.arrays import softmax
-
-    return softmax(logits)
-
-
 class HashedLinearModel:
     """A fixed-weight model over token ids, for jobs that need a model and have none.
 

@@ -5,12 +5,14 @@ letters or digits, lower-cased; else one non-whitespace character. That rule is
 regular expression, so tokenising needs no Python worker.
 
 Vocabulary lookups use hash buckets built once from the vocabulary table and
-broadcast to every task, after checking the vocabulary's size. Larger vocabularies
+shipped to every task as a constant, after checking the vocabulary's size. Larger vocabularies
 fall back to exploding the tokens and joining, which shuffles instead.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ TOKEN_PATTERN = r"(?U)\[MASK\]|[\p{L}\p{N}]+|\S"
 
 PAD_ID, UNK_ID, CLS_ID, SEP_ID, MASK_ID = 0, 1, 2, 3, 4
 
-# Largest vocabulary shipped to tasks as broadcast lookup buckets.
+# Largest vocabulary shipped to tasks as constant lookup buckets.
 MAP_VOCAB_LIMIT = 500_000
 
 
@@ -31,54 +33,46 @@ def tokenize(text: Column) -> Column:
     return F.when(text.isNotNull(), F.transform(raw, lambda t: F.when(t == MASK, t).otherwise(F.lower(t))))
 
 
-def vocab_maps(vocab: DataFrame) -> DataFrame:
-    """One row holding the vocabulary as hash buckets (token -> id) and an id-indexed
-    token array (id -> token), after checking the vocabulary's size.
+class VocabLookup:
+    """The vocabulary as constant columns: hash buckets (token -> id) and an id-indexed
+    token array (id -> token), built once on the Spark driver after a size check.
 
     Spark looks keys up in a map column by scanning every key, so a map would cost one
     comparison per vocabulary entry and token. Buckets keyed by ``hash(token)`` make a
-    lookup one array access plus a filter over a handful of entries.
+    lookup one array access plus a filter over a handful of entries. The tables enter
+    the plan as literals (JSON parsed once by constant folding), so no join is needed.
     """
-    n = vocab.limit(MAP_VOCAB_LIMIT + 1).count()
-    if n > MAP_VOCAB_LIMIT:
-        raise ValueError(f"vocabulary larger than {MAP_VOCAB_LIMIT} entries; use ids_by_join")
-    n_buckets = max(1, 2 * n)
-    rows = vocab.select(
-        F.col("token"), F.col("token_id").cast("int").alias("id"), F.pmod(F.hash(F.col("token")), F.lit(n_buckets)).alias("b")
-    ).collect()
-    buckets: list[list[tuple[str, int]]] = [[] for _ in range(n_buckets)]
-    top = max((r["id"] for r in rows), default=-1)
-    by_id: list[str | None] = [None] * (top + 1)
-    for r in rows:
-        buckets[r["b"]].append((r["token"], r["id"]))
-        if r["id"] >= 0:
-            by_id[r["id"]] = r["token"]
-    schema = "__buckets array<array<struct<token:string,id:int>>>, __id2tok array<string>, __nb int"
-    return vocab.sparkSession.createDataFrame([(buckets, by_id, n_buckets)], schema)
-
-
-def with_vocab(df: DataFrame, vocab: DataFrame) -> DataFrame:
-    """Attach the broadcast vocabulary lookup to every row (a one-row broadcast join)."""
-    return df.crossJoin(F.broadcast(vocab_maps(vocab)))
-
-
-def ids_of(tokens: Column, unk_id: int = UNK_ID) -> Column:
-    """Token strings to ids through the attached lookup; unknown tokens get ``unk_id``."""
-
-    def lookup(t):
-        bucket = F.element_at(F.col("__buckets"), F.pmod(F.hash(t), F.col("__nb")) + 1)
-        hit = F.filter(bucket, lambda e: e["token"] == t)
-        return F.coalesce(F.get(hit, 0)["id"], F.lit(unk_id))
-
-    return F.transform(tokens, lookup)
-
-
-def tokens_of(ids: Column) -> Column:
-    return F.transform(ids, lambda i: F.get(F.col("__id2tok"), i))
-
 
-def drop_vocab(df: DataFrame) -> DataFrame:
-    return df.drop("__buckets", "__id2tok", "__nb")
+    def __init__(self, vocab: DataFrame):
+        n = vocab.limit(MAP_VOCAB_LIMIT + 1).count()
+        if n > MAP_VOCAB_LIMIT:
+            raise ValueError(f"vocabulary larger than {MAP_VOCAB_LIMIT} entries; use ids_by_join")
+        self.n_buckets = max(1, 2 * n)
+        rows = vocab.select(
+            F.col("token"), F.col("token_id").cast("int").alias("id"), F.pmod(F.hash(F.col("token")), F.lit(self.n_buckets)).alias("b")
+        ).collect()
+        buckets: list[list[dict]] = [[] for _ in range(self.n_buckets)]
+        top = max((r["id"] for r in rows), default=-1)
+        by_id: list[str | None] = [None] * (top + 1)
+        for r in rows:
+            buckets[r["b"]].append({"token": r["token"], "id": r["id"]})
+            if r["id"] >= 0:
+                by_id[r["id"]] = r["token"]
+        self.buckets = F.from_json(F.lit(json.dumps(buckets)), "array<array<struct<token:string,id:int>>>")
+        self.by_id = F.from_json(F.lit(json.dumps(by_id)), "array<string>")
+
+    def ids_of(self, tokens: Column, unk_id: int = UNK_ID) -> Column:
+        """Token strings to ids; unknown tokens get ``unk_id``."""
+
+        def lookup(t):
+            bucket = F.element_at(self.buckets, F.pmod(F.hash(t), F.lit(self.n_buckets)) + 1)
+            hit = F.filter(bucket, lambda e: e["token"] == t)
+            return F.coalesce(F.get(hit, 0)["id"], F.lit(unk_id))
+
+        return F.transform(tokens, lookup)
+
+    def tokens_of(self, ids: Column) -> Column:
+        return F.transform(ids, lambda i: F.get(self.by_id, i))
 
 
 def ids_by_join(df: DataFrame, key: str, tokens: str, vocab: DataFrame, out: str = "ids", unk_id: int = UNK_ID) -> DataFrame:

@@ -62,8 +62,8 @@ def predict_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _prompt_ids(spark: SparkSession, data_dir: str, prompts: DataFrame) -> DataFrame:
-    vocab = read_table(spark, data_dir, "vocab")
-    return tokens.drop_vocab(tokens.with_vocab(prompts, vocab).withColumn("ids", tokens.ids_of(tokens.tokenize(F.col("text")))))
+    lookup = tokens.VocabLookup(read_table(spark, data_dir, "vocab"))
+    return prompts.withColumn("ids", lookup.ids_of(tokens.tokenize(F.col("text"))))
 
 
 def score_text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,11 +104,9 @@ def zero_shot_rank(spark: SparkSession, data_dir: str) -> DataFrame:
         (_task() == "zero-shot-classification") & F.col("text").isNotNull() & (F.size("candidate_labels") > 0)
     )
     pairs = p.select("prompt_id", "text", F.posexplode("candidate_labels").alias("candidate_pos", "label"))
-    vocab = read_table(spark, data_dir, "vocab")
-    with_ids = tokens.drop_vocab(
-        tokens.with_vocab(pairs, vocab)
-        .withColumn("text_ids", tokens.ids_of(tokens.tokenize(F.col("text"))))
-        .withColumn("label_ids", tokens.ids_of(tokens.tokenize(F.coalesce(F.col("label"), F.lit(""))))),
+    lookup = tokens.VocabLookup(read_table(spark, data_dir, "vocab"))
+    with_ids = pairs.withColumn("text_ids", lookup.ids_of(tokens.tokenize(F.col("text")))).withColumn(
+        "label_ids", lookup.ids_of(tokens.tokenize(F.coalesce(F.col("label"), F.lit(""))))
     )
     scored = scoring.predict(with_ids, SimilarityModel, ["text_ids", "label_ids"], "double", out="raw")
     return scoring.normalise_and_rank(scored, ["prompt_id"], "raw").select("prompt_id", "rank", "label", "score")
