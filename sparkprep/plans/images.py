@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkprep.operators import batches, features
 from sparkprep.operators.profile import overview
+from sparkprep.session import new_output_dir
 from sparkprep.sources.tables import read_table
 
 # Per-channel mean and deviation used to normalise image tensors (red, green, blue).
@@ -54,18 +55,26 @@ def shuffle_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.shuffle_epochs(train, "image_id", SEED, EPOCHS).select("image_id", "epoch", "position")
 
 
-def prepare_image_dataset(spark: SparkSession, data_dir: str, report: list | None = None) -> DataFrame:
+def malformed_counts(raw: DataFrame) -> DataFrame:
+    """How many images are dropped, by reason (null pixels or a wrong byte count)."""
+    reason = F.when(F.col("pixels").isNull(), "null pixels").when(~features.well_formed(), "wrong length")
+    return raw.select(reason.alias("reason")).where(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("n_images"))
+
+
+def prepare_image_dataset(spark: SparkSession, data_dir: str, out: str | None = None, report: list | None = None) -> DataFrame:
     """Normalised channel-first tensors in seeded, shuffled batches of four per split and epoch.
 
-    Malformed images (null pixels or a wrong byte count) are dropped; their count is
-    appended to ``report`` when given.
+    Malformed images (null pixels or a wrong byte count) are dropped; their counts by
+    reason are written to ``<out>/malformed`` (and appended to ``report`` when given).
     """
+    out = out or new_output_dir(spark, "image-dataset")
     raw = images(spark, data_dir)
+    malformed_counts(raw).write.mode("errorifexists").parquet(f"{out}/malformed")
     if report is not None:
-        report.append({"malformed_images": raw.where(~F.coalesce(features.well_formed(), F.lit(False))).count()})
+        report.extend(r.asDict() for r in spark.read.parquet(f"{out}/malformed").collect())
     t = features.image_to_tensor(raw)
     t = t.withColumn("tensor", features.normalize_channels(F.col("tensor"), CHANNEL_MEAN, CHANNEL_STD, _plane()))
     keyed = t.select("image_id", "split", "label", "tensor")
     shuffled = batches.shuffle_epochs(keyed, "image_id", SEED, EPOCHS, groups=["split"])
-    out = batches.assign_batches(shuffled, IMAGE_BATCH)
-    return out.select("image_id", "split", "epoch", "batch_id", "batch_pos", "tensor", "label")
+    batched = batches.assign_batches(shuffled, IMAGE_BATCH)
+    return batched.select("image_id", "split", "epoch", "batch_id", "batch_pos", "tensor", "label")
