@@ -112,3 +112,8 @@ def drop_missing(df: DataFrame, subset: Sequence[str] | None = None) -> DataFram
     for c in cols:
         keep = keep & ~is_missing(df, c)
     return df.where(keep)
+
+
+def head(df: DataFrame, n: int = 5, order_by: Sequence[str] = ()) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order (a top-n sort, not a full sort)."""
+    return (df.orderBy(*[q(c) for c in order_by]) if order_by else df).limit(n)

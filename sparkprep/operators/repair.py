@@ -8,7 +8,7 @@ table's own key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,3 +84,22 @@ def apply_fixes(df: DataFrame, id_col: str, accepted: DataFrame) -> DataFrame:
 def review_table(issues: DataFrame, df: DataFrame, id_col: str) -> DataFrame:
     """Each issue beside its whole source row (left join on the row id)."""
     return issues.join(df.withColumnRenamed(id_col, "row_id"), "row_id", "left")
+
+
+def preprocess(df: DataFrame, id_col: str, decide, miss_thr: float = 0.5, iqr_k: float = 1.5) -> DataFrame:
+    """Standardise names, scan, apply the accepted issues, then make remaining infinities missing.
+
+    ``decide`` is a decisions table (``column_name, cause, accept, policy_id``) or a
+    function from the issue table to a boolean column saying which issues to accept.
+    """
+    from sparkprep.operators.columns import replace_infinite, standardise_columns
+    from sparkprep.operators.quality import scan_issues
+
+    named = standardise_columns(df)
+    issues = scan_issues(named, id_col, miss_thr=miss_thr, iqr_k=iqr_k)
+    if callable(decide):
+        accepted = issues.where(F.coalesce(decide(issues), F.lit(False))).withColumn("applied_policy_id", F.lit(None).cast("long"))
+    else:
+        accepted = accepted_issues(issues, current_policy(decide))
+    fixed = apply_fixes(named, id_col, accepted)
+    return replace_infinite(fixed)

@@ -74,7 +74,9 @@ def prepare_image_dataset(spark: SparkSession, data_dir: str, out: str | None =
         report.extend(r.asDict() for r in spark.read.parquet(f"{out}/malformed").collect())
     t = features.image_to_tensor(raw)
     t = t.withColumn("tensor", features.normalize_channels(F.col("tensor"), CHANNEL_MEAN, CHANNEL_STD, _plane()))
-    keyed = t.select("image_id", "split", "label", "tensor")
-    shuffled = batches.shuffle_epochs(keyed, "image_id", SEED, EPOCHS, groups=["split"])
-    batched = batches.assign_batches(shuffled, IMAGE_BATCH)
-    return batched.select("image_id", "split", "epoch", "batch_id", "batch_pos", "tensor", "label")
+    # shuffle light (id, split) rows, then attach each tensor once: sorting five copies
+    # of every tensor through the range partitioning would move far more bytes
+    ids = raw.where(features.well_formed()).select("image_id", "split")
+    batched = batches.assign_batches(batches.shuffle_epochs(ids, "image_id", SEED, EPOCHS, groups=["split"]), IMAGE_BATCH)
+    joined = batched.join(t.select("image_id", "label", "tensor"), "image_id")
+    return joined.select("image_id", "split", "epoch", "batch_id", "batch_pos", "tensor", "label")
