@@ -128,7 +128,8 @@ def finetune_pair_classifier(spark: SparkSession, data_dir: str, out: str | None
     real = F.aggregate(F.col("attention_mask"), F.lit(0), lambda acc, x: acc + x)
     data = data.withColumn("a", F.slice("input_ids", 2, sep - 2)).withColumn("b", F.slice("input_ids", sep + 1, real - sep - 1))
     xs_cols = pair_features(data)
-    data = data.select("pair_id", "split", "batch_id", "label", *[x.alias(n) for x, n in zip(xs_cols, FEATURE_NAMES)])
+    # the epochs read these few numbers per pair many times: store them once
+    data = data.select("pair_id", "split", "batch_id", "label", *[x.alias(n) for x, n in zip(xs_cols, FEATURE_NAMES)]).checkpoint(eager=True)
     train_rows = data.where((F.col("split") == "train") & F.col("label").isNotNull())
     valid = data.where((F.col("split") == "validation") & F.col("label").isNotNull())
     xs = [F.col(n) for n in FEATURE_NAMES]
