@@ -143,3 +143,20 @@ def backward_fill(
     ``reversed_order`` and ``bucket`` follow ``forward_fill``'s rules for the reversed order.
     """
     return _fill_forward(df, cols, list(reversed_order), list(partition_by), bucket)
+
+
+def fill_in_order(df: DataFrame, cols: Sequence[str], order: Sequence[Column], backward: bool = False, rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """Forward (or backward) fill over the whole table in ``order``, without one big window.
+
+    Rows get gapless positions in ``order``; fixed-size runs of positions form buckets
+    that are filled in parallel, the carried values passing through a table of one row
+    per bucket.
+    """
+    pos = with_row_id(df, order, out="__pos")
+    if backward:
+        keyed = [-F.col("__pos")]
+        bucket = -F.floor(F.col("__pos") / F.lit(rows_per_bucket)).cast("long")
+    else:
+        keyed = [F.col("__pos")]
+        bucket = F.floor(F.col("__pos") / F.lit(rows_per_bucket)).cast("long")
+    return _fill_forward(pos, cols, keyed, [], bucket).drop("__pos")
