@@ -8,6 +8,8 @@ table's own key.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,6 +43,32 @@ def current_policy(policy: DataFrame) -> DataFrame:
     )
 
 
+def upsert_policy(decisions: DataFrame, table: str) -> DataFrame:
+    """Add new reviewer decisions to a standing policy table and return its current view.
+
+    ``<table>/decisions`` is the log of every decision, appended with the rows whose
+    ``policy_id`` it does not hold yet, so running the upsert again adds nothing.
+    ``<table>/current/at=<time>`` is a new version of the view computed from the log: the
+    standing decision per column and cause, as ``current_policy`` defines it; the newest
+    version is the standing one.
+    """
+    spark = decisions.sparkSession
+    log = f"{table.rstrip('/')}/decisions"
+    try:
+        known = spark.read.parquet(log).select("policy_id")
+        new = decisions.join(known, "policy_id", "left_anti")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        new = decisions
+    new.write.mode("append").parquet(log)
+    # each upsert writes a new version of the view, so earlier readers keep their files
+    version = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    folder = f"{table.rstrip('/')}/current/at={version}"
+    current_policy(spark.read.parquet(log)).write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def accepted_issues(issues: DataFrame, decisions: DataFrame) -> DataFrame:
     """Issues whose (col, cause) has a standing decision with ``accept`` true."""
     yes = decisions.where(F.col("accept") == F.lit(True)).select(

@@ -271,15 +271,11 @@ def issue_review_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.review_table(numbered, led, ID).select("review_pos", "row_id", "col", "rule_order", "cause", "sugg_val", *LEDGER_COLUMNS)
 
 
-def current_repair_policy(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """The standing decision per (column, cause), upserted into a policy table.
-
-    The merged decisions replace the standing table as a whole: the merge is a
-    deterministic function of all decisions, so rewriting it is an idempotent upsert.
-    """
-    merged = repair.current_policy(read_table(spark, data_dir, "repair_policy"))
-    out = out or new_output_dir(spark, "repair-policy")
-    return write_table(merged, out)
+def current_repair_policy(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Upsert the reviewer decisions into a standing policy table and return its current
+    view: the latest decision per (column, cause), with how many decisions it merges."""
+    table = table or new_output_dir(spark, "repair-policy")
+    return repair.upsert_policy(read_table(spark, data_dir, "repair_policy"), table)
 
 
 def _accepted(spark: SparkSession, data_dir: str, led: DataFrame) -> DataFrame:

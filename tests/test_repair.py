@@ -37,3 +37,18 @@ def test_repaired_ledger_has_no_infinities(spark, sf001):
     out = ledger.repair_ledger(spark, sf001)
     assert out.where(F.abs("checking") == float("inf")).count() == 0
     assert out.count() == out.select("row_id").distinct().count()
+
+
+def test_upsert_policy_is_idempotent(spark, odd):
+    import tempfile
+
+    table = tempfile.mkdtemp(prefix="policy-test-") + "/policy"
+    decisions = spark.read.parquet(f"{odd}/repair_policy.parquet")
+    first = decisions.where("policy_id % 2 = 0")
+    repair.upsert_policy(first, table)
+    once = repair.upsert_policy(decisions, table)
+    twice = repair.upsert_policy(decisions, table)
+    want = repair.current_policy(decisions)
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, want.collect()))
+    assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, want.collect()))
+    assert spark.read.parquet(f"{table}/decisions").count() == decisions.count()
