@@ -28,10 +28,22 @@ def with_vector(df: DataFrame, features: str, out: str = "__vec") -> DataFrame:
     return df.withColumn(out, array_to_vector(F.transform(F.col(features), lambda x: F.coalesce(x.cast("double"), F.lit(0.0)))))
 
 
-def fit_logistic(train: DataFrame, features: str, label: str, max_iter: int = 100, reg: float = 1e-4, family: str = "auto") -> LogisticRegressionModel:
+# Training rows per partition: each optimiser iteration is one Spark job over all
+# partitions, so small training sets use few partitions and large ones keep theirs.
+ROWS_PER_PARTITION = 200_000
+
+
+def fit_logistic(
+    train: DataFrame, features: str, label: str, max_iter: int = 100, reg: float = 1e-4, family: str = "auto", tol: float = 1e-6
+) -> LogisticRegressionModel:
     """Fit MLlib logistic regression (binomial or multinomial) on an array feature column."""
     data = with_vector(train.where(F.col(label).isNotNull()), features).select("__vec", F.col(label).cast("double").alias("__label"))
-    lr = LogisticRegression(featuresCol="__vec", labelCol="__label", maxIter=max_iter, regParam=reg, family=family)
+    n_rows = data.count()
+    parts = data.rdd.getNumPartitions()
+    wanted = max(1, min(parts, math.ceil(n_rows / ROWS_PER_PARTITION)))
+    if wanted < parts:
+        data = data.coalesce(wanted)
+    lr = LogisticRegression(featuresCol="__vec", labelCol="__label", maxIter=max_iter, regParam=reg, family=family, tol=tol)
     return lr.fit(data)
 
 

@@ -82,7 +82,7 @@ def train_image_classifier(spark: SparkSession, data_dir: str, out: str | None =
     imgs = features.image_to_tensor(image_jobs.images(spark, data_dir))
     imgs = imgs.withColumn("tensor", features.normalize_channels(F.col("tensor"), image_jobs.CHANNEL_MEAN, image_jobs.CHANNEL_STD, F.col("height") * F.col("width")))
     feats = _image_features(imgs).select("image_id", "split", "label", "features")
-    model = train.fit_logistic(feats.where((F.col("split") == "train") & F.col("label").isNotNull()), "features", "label", max_iter=200, reg=1e-3, family="multinomial")
+    model = train.fit_logistic(feats.where((F.col("split") == "train") & F.col("label").isNotNull()), "features", "label", max_iter=100, reg=1e-3, family="multinomial", tol=1e-4)
     model.write().overwrite().save(f"{out}/model")
     scored = train.score_logistic(model, feats.where(F.col("split") == "test"), "features")
     acc = train.held_out_accuracy(scored)
