@@ -86,6 +86,24 @@ def ids_by_join(df: DataFrame, key: str, tokens: str, vocab: DataFrame, out: str
     return df.join(ids, key, "left").withColumn(out, F.coalesce(F.col(out), F.when(F.col(tokens).isNotNull(), F.array().cast("array<int>"))))
 
 
+def attach_ids(df: DataFrame, key: str, texts: dict[str, str], vocab: DataFrame) -> DataFrame:
+    """Add an id array for each ``{text column: output column}``, choosing the lookup.
+
+    A vocabulary within ``MAP_VOCAB_LIMIT`` entries is shipped as constant buckets (no
+    shuffle); a larger one is joined to the exploded tokens (``ids_by_join``), which
+    needs ``key`` to be unique.
+    """
+    small = vocab.limit(MAP_VOCAB_LIMIT + 1).count() <= MAP_VOCAB_LIMIT
+    if small:
+        lookup = VocabLookup(vocab)
+        return df.withColumns({out: lookup.ids_of(tokenize(F.col(src))) for src, out in texts.items()})
+    out_df = df
+    for src, out in texts.items():
+        out_df = out_df.withColumn(f"__tok_{out}", tokenize(F.col(src)))
+        out_df = ids_by_join(out_df, key, f"__tok_{out}", vocab, out=out).drop(f"__tok_{out}")
+    return out_df
+
+
 def special_wrap(ids: Column) -> Column:
     """``[CLS] ids [SEP]`` with token types all 0 and mask all 1."""
     input_ids = F.concat(F.array(F.lit(CLS_ID)), ids, F.array(F.lit(SEP_ID)))

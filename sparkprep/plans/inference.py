@@ -62,8 +62,7 @@ def predict_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _prompt_ids(spark: SparkSession, data_dir: str, prompts: DataFrame) -> DataFrame:
-    lookup = tokens.VocabLookup(read_table(spark, data_dir, "vocab"))
-    return prompts.withColumn("ids", lookup.ids_of(tokens.tokenize(F.col("text"))))
+    return tokens.attach_ids(prompts, "prompt_id", {"text": "ids"}, read_table(spark, data_dir, "vocab"))
 
 
 def score_text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:

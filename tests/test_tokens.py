@@ -76,3 +76,14 @@ def test_pair_encoding_layout(spark, sf001):
     assert r.input_ids[0] == 2 and r.input_ids[-1] == 3
     assert r.token_type_ids == [0] * (first_sep + 1) + [1] * (len(r.input_ids) - first_sep - 1)
     assert r.attention_mask == [1] * len(r.input_ids)
+
+
+def test_join_lookup_equals_constant_lookup(spark, sf001):
+    vocab = spark.read.parquet(f"{sf001}/vocab.parquet")
+    prompts = spark.read.parquet(f"{sf001}/prompts.parquet").where(F.col("text").isNotNull()).select("prompt_id", "text")
+    lookup = tokens.VocabLookup(vocab)
+    by_constant = prompts.withColumn("ids", lookup.ids_of(tokens.tokenize(F.col("text"))))
+    by_join = tokens.ids_by_join(prompts.withColumn("tok", tokens.tokenize(F.col("text"))), "prompt_id", "tok", vocab)
+    a = {r.prompt_id: r.ids for r in by_constant.collect()}
+    b = {r.prompt_id: r.ids for r in by_join.collect()}
+    assert a == b
