@@ -159,14 +159,22 @@ def cell_issue_structs(
     st: ScanStats | None,
     miss_thr: float = 0.5,
     rules: Sequence[int] = (2, 3, 4, 5, 6, 7, 8),
+    meta: list | None = None,
 ) -> list[tuple[Column, Column]]:
     """One ``(condition, issue struct)`` pair per (rule, column) for rules 2 to 8.
 
     Rules 3, 4, 6, 7 and 8 need no statistics (``st`` may be ``None`` for them).
+    ``meta``, when given, receives ``(col, cause, rule_order)`` for each pair, in order.
     """
     rules = set(rules)
     numeric_set = set(numeric)
     out: list[tuple[Column, Column]] = []
+
+    def add(cond: Column, rule: int, col: str, pos: int, cause: str, value: Column, sugg: Column, text: str) -> None:
+        out.append((cond, _issue(rule, col, pos, cause, value, sugg, text)))
+        if meta is not None:
+            meta.append((col, cause, rule))
+
     ordered_cols = sorted(positions, key=positions.get)
     if 2 in rules:
         for c in ordered_cols:
@@ -179,30 +187,30 @@ def cell_issue_structs(
             else:
                 m = st.mode.get(c)
                 sugg, text = _lit_str("UNK" if m is None else m), ADVICE["2s"]
-            out.append((is_missing(df, c), _issue(2, c, positions[c], cause, F.lit(None), sugg, text)))
+            add(is_missing(df, c), 2, c, positions[c], cause, F.lit(None), sugg, text)
     for c in [c for c in ordered_cols if c in numeric_set]:
         v = stats.present(df, c)
         raw = q(c)
         if 3 in rules and isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
-            out.append((F.abs(v) == F.lit(float("inf")), _issue(3, c, positions[c], CAUSES[3], raw, F.lit(None), ADVICE[3])))
+            add(F.abs(v) == F.lit(float("inf")), 3, c, positions[c], CAUSES[3], raw, F.lit(None), ADVICE[3])
         if 4 in rules:
-            out.append((v < 0, _issue(4, c, positions[c], CAUSES[4], raw, F.lit("0"), ADVICE[4])))
+            add(v < 0, 4, c, positions[c], CAUSES[4], raw, F.lit("0"), ADVICE[4])
         if 5 in rules:
             lo, hi = st.fences[c]
             if lo is not None or hi is not None:
-                out.append((outside_fences(v, lo, hi), _issue(5, c, positions[c], CAUSES[5], raw, _lit_str(st.median[c]), ADVICE[5])))
+                add(outside_fences(v, lo, hi), 5, c, positions[c], CAUSES[5], raw, _lit_str(st.median[c]), ADVICE[5])
     for c in [c for c in ordered_cols if c in set(strings)]:
         s = q(c)
         p = positions[c]
         is_currency, run, is_url = F.col(f"__cur{p}"), F.col(f"__run{p}"), F.col(f"__url{p}")
         if 6 in rules:
-            out.append((is_currency, _issue(6, c, p, CAUSES[6], s, currency_number(s).cast("string"), ADVICE[6])))
+            add(is_currency, 6, c, p, CAUSES[6], s, currency_number(s).cast("string"), ADVICE[6])
         if 7 in rules:
             # the first digit run without leading zeros, kept as text (it can outgrow bigint)
             digits = F.coalesce(F.nullif(F.ltrim(run, F.lit("0")), F.lit("")), F.lit("0"))
-            out.append(((run != "") & ~is_currency, _issue(7, c, p, CAUSES[7], s, digits, ADVICE[7])))
+            add((run != "") & ~is_currency, 7, c, p, CAUSES[7], s, digits, ADVICE[7])
         if 8 in rules:
-            out.append((is_url, _issue(8, c, p, CAUSES[8], s, strip_http_prefix(s), ADVICE[8])))
+            add(is_url, 8, c, p, CAUSES[8], s, strip_http_prefix(s), ADVICE[8])
     return out
 
 
@@ -279,6 +287,42 @@ def scan_issues(
     return duplicate_issues(df, id_col).unionByName(cells)
 
 
+def count_issues(
+    df: DataFrame,
+    id_col: str,
+    numeric: Sequence[str] | None = None,
+    strings: Sequence[str] | None = None,
+    miss_thr: float = 0.5,
+    iqr_k: float = 1.5,
+) -> DataFrame:
+    """Issues per (col, cause) without building the issue table.
+
+    Rules 2 to 8 are one aggregate with a ``count_if`` per (rule, column); rule 1 is the
+    number of rows minus the number of distinct row values, from a map-side combined
+    group-by. Nothing is exploded and no row is joined back, so the summary costs the
+    statistics passes plus two more reads of the table.
+    """
+    columns = [c for c in df.columns if c != id_col]
+    numeric = columns_of_kind(df, "numeric", exclude=[id_col]) if numeric is None else list(numeric)
+    strings = columns_of_kind(df, "string", exclude=[id_col]) if strings is None else list(strings)
+    positions = {c: i for i, c in enumerate(df.columns) if c != id_col}
+    st = scan_statistics(df, columns, numeric, iqr_k)
+    prepared = with_rule_inputs(df, strings, positions)
+    meta: list[tuple[str, str, int]] = []
+    pairs = cell_issue_structs(prepared, numeric, strings, positions, st, miss_thr, meta=meta)
+    counts = prepared.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"c{i}") for i, (cond, _) in enumerate(pairs)]).first() if pairs else None
+    groups = df.groupBy(*[q(c) for c in columns]).agg(F.count(F.lit(1)).alias("__n"))
+    repeats = groups.agg(F.sum(F.col("__n") - 1)).first()[0] or 0
+    rows = [(ROW_COL, CAUSES[1], 1, int(repeats))]
+    totals: dict[tuple[str, str], list] = {}
+    for i, (col, cause, rule) in enumerate(meta):
+        slot = totals.setdefault((col, cause), [rule, 0])
+        slot[1] += int(counts[f"c{i}"])
+    rows += [(col, cause, rule, n) for (col, cause), (rule, n) in totals.items()]
+    schema = "col string, cause string, rule_order int, n_issues bigint"
+    return df.sparkSession.createDataFrame([r for r in rows if r[3] > 0], schema)
+
+
 def issue_summary(issues: DataFrame) -> DataFrame:
     """Issues counted per (col, cause), with the rule that raised them."""
     return issues.groupBy("col", "cause").agg(F.min("rule_order").alias("rule_order"), F.count(F.lit(1)).alias("n_issues"))

@@ -42,8 +42,12 @@ def scan_ledger_issues(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def issue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ledger issues counted by column and cause: the first report a reviewer reads."""
-    return quality.issue_summary(ledger_issues(load_ledger(spark, data_dir)))
+    """Ledger issues counted by column and cause: the first report a reviewer reads.
+
+    Counted with one aggregate per rule group instead of building the issue table.
+    """
+    led = load_ledger(spark, data_dir)
+    return quality.count_issues(led, ID, numeric=NUMERIC, strings=STRINGS)
 
 
 # ---------------------------------------------------------------- profiles

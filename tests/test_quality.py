@@ -128,3 +128,10 @@ def test_ledger_issue_counts_match_brute_force(spark, folder, request):
 def test_issue_keys_unique(spark, sf001):
     issues = ledger.ledger_issues(ledger.load_ledger(spark, sf001))
     assert issues.count() == issues.select("row_id", "col", "rule_order").distinct().count()
+
+
+def test_counted_summary_equals_grouped_issue_table(spark, odd):
+    led = ledger.load_ledger(spark, odd)
+    grouped = quality.issue_summary(ledger.ledger_issues(led))
+    counted = quality.count_issues(led, ledger.ID, numeric=ledger.NUMERIC, strings=ledger.STRINGS)
+    assert sorted(map(tuple, grouped.collect())) == sorted(map(tuple, counted.collect()))
