@@ -81,3 +81,19 @@ def test_ledger_with_row_id(spark, odd):
     want = {rn: i for i, rn in enumerate(d["row_no"])}
     got = {r.row_no: r.row_id for r in ledger.with_row_id(spark, odd).collect()}
     assert got == want
+
+
+def test_fill_median_mode_matches_brute_force(spark, odd):
+    d = pd.read_parquet(f"{odd}/ledger_rows.parquet")
+    got = {r.row_no: r for r in ledger.fill_median_mode(spark, odd).collect()}
+    for c in ledger.NUMERIC:
+        v = d[c].astype(float)
+        med = v.dropna().median()
+        for rn, x in zip(d.row_no, v):
+            want = med if pd.isna(x) else x
+            assert got[rn][c] == pytest.approx(want) or (want == got[rn][c])
+    for c in ledger.STRINGS:
+        counts = d[c].dropna().value_counts()
+        best = min(counts[counts == counts.max()].index) if len(counts) else "UNK"
+        for rn, x in zip(d.row_no, d[c]):
+            assert got[rn][c] == (best if x is None else x)
