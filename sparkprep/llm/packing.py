@@ -1,9 +1,9 @@
 """Packing tokenised documents into fixed-length training sequences.
 
 Documents longer than a sequence are cut; the pieces are placed by the sum-of-squares rule:
-among all open sequences, and a new one, take the placement after which the squared counts
-of open sequences per remaining gap add up to the least. That keeps the gaps varied, so that
-later pieces find exact fits.
+among all open sequences with room, take the one after which the squared counts of open
+sequences per remaining gap add up to the least. That keeps the gaps varied, so that later
+pieces find exact fits. A new sequence is begun only if no open one has room.
 """
 
 from __future__ import annotations
@@ -56,10 +56,9 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
         change = 2 * (open_count[: capacity - size + 1] - open_count[size:]) + 2
         change[0] -= 2 * open_count[0] + 1
         change[open_count[size:] == 0] = np.iinfo(np.int64).max
-        change[capacity - size] = 2 * open_count[capacity - size] + 1
         gap = int(change.argmin())
-        if gap == capacity - size:
-            target, made = made, made + 1
+        if not open_count[gap + size]:
+            gap, target, made = capacity - size, made, made + 1
         else:
             target = open_bins[gap + size].pop()
             open_count[gap + size] -= 1
