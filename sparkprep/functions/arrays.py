@@ -6,6 +6,8 @@ overflow; a NaN anywhere propagates to the whole row as NaN.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,18 +16,25 @@ def as_double(z: Column) -> Column:
     return F.transform(z, lambda x: x.cast("double"))
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once per row, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def softmax(z: Column) -> Column:
-    zd = as_double(z)
-    m = F.array_max(zd)
-    exps = F.transform(zd, lambda x: F.exp(x - m))
-    total = F.aggregate(exps, F.lit(0.0), lambda acc, x: acc + x)
-    return F.transform(exps, lambda x: x / total)
+    def scaled(exps: Column) -> Column:
+        total = F.aggregate(exps, F.lit(0.0), lambda acc, x: acc + x)
+        return bind(total, lambda t: F.transform(exps, lambda x: x / t))
+
+    exps = bind(as_double(z), lambda zd: bind(F.array_max(zd), lambda m: F.transform(zd, lambda x: F.exp(x - m))))
+    return bind(exps, scaled)
 
 
 def logsumexp(z: Column) -> Column:
-    zd = as_double(z)
-    m = F.array_max(zd)
-    return m + F.log(F.aggregate(zd, F.lit(0.0), lambda acc, x: acc + F.exp(x - m)))
+    def total(zd: Column, m: Column) -> Column:
+        return m + F.log(F.aggregate(zd, F.lit(0.0), lambda acc, x: acc + F.exp(x - m)))
+
+    return bind(as_double(z), lambda zd: bind(F.array_max(zd), lambda m: total(zd, m)))
 
 
 def argmax(z: Column) -> Column:

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sparkprep.functions.arrays import bind
+
 # A dollar amount: "$" then digits and commas, optionally a fraction. "(?d)" makes "$"
 # also match before one final "\n" only, like Python's "re" module.
 CURRENCY_PATTERN = r"(?d)^\$[0-9,]+(\.[0-9]+)?$"
@@ -73,8 +75,6 @@ def digit_pieces(s: Column) -> Column:
     """Text and ASCII digit runs alternating: ``a12b3`` -> ``[a, 12, b, 3, '']``."""
     texts = F.split(s, r"[0-9]+", -1)
     runs = F.regexp_extract_all(s, F.lit(r"([0-9]+)"), F.lit(1))
-    # interleave texts[i], runs[i]; there is always one more text piece than runs
-    return F.filter(
-        F.flatten(F.transform(texts, lambda t, i: F.array(t, F.get(runs, i)))),
-        lambda x, i: i < F.size(texts) * 2 - 1,
-    )
+    # texts[i], runs[i] in turn; there is always one more text piece than runs
+    both = bind(runs, lambda r: F.flatten(F.transform(texts, lambda t, i: F.array(t, F.get(r, i)))))
+    return bind(both, lambda pieces: F.slice(pieces, F.lit(1), F.size(pieces) - 1))

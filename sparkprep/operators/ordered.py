@@ -37,6 +37,9 @@ def flag_repeats(df: DataFrame, id_col: str, keys: Sequence[str] | None = None,
 
 def drop_duplicates(df: DataFrame, id_col: str, keys: Sequence[str] | None = None) -> DataFrame:
     """Keep the lowest-id row of each group of rows equal on ``keys`` (all other columns)."""
+    others = [c for c in df.columns if c != id_col]
+    if keys is None or set(keys) == set(others):
+        return df.groupBy(*[q(c) for c in others]).agg(F.min(q(id_col)).alias(id_col)).select(*[q(c) for c in df.columns])
     return flag_repeats(df, id_col, keys).where(~F.col("__repeat")).drop("__repeat", "__first")
 
 

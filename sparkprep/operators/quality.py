@@ -64,17 +64,17 @@ CAUSES = {
 }
 HIGH_MISSING_CAUSE = "missing (>50%)"
 
-# Fixed advice sentence of each rule, by rule_order (2 has a numeric and a text form).
+# Why each rule (by rule_order; 2 has a numeric and a text form) reports a cell, and where its suggestion comes from.
 ADVICE = {
-    1: "Drop the repeated row and keep its first occurrence.",
-    "2n": "Fill the gap with the column median.",
-    "2s": "Fill the gap with the most frequent value, or UNK if the column has none.",
-    3: "Turn the infinite value into a missing value.",
-    4: "Set the negative value to 0 or use its absolute value.",
-    5: "Replace the outlier with the column median.",
-    6: "Remove the dollar sign and commas and store the number.",
-    7: "Extract the digits and store them as a number.",
-    8: "Remove the http:// or https:// prefix.",
+    1: "An earlier row holds exactly the same values, so this one adds nothing.",
+    "2n": "The column is mostly empty; its median stands in here.",
+    "2s": "The column is mostly empty; its commonest text, or UNK, stands in here.",
+    3: "An infinite amount would spoil every sum and mean; the cell is better left empty.",
+    4: "The column should not go below zero; zero is the nearest valid amount.",
+    5: "The amount lies far outside the column's usual range; the median is a typical one.",
+    6: "The amount is written as money; as a plain number it can be added up.",
+    7: "The text surrounds a number; its first digits are suggested as written.",
+    8: "Some addresses carry a web scheme and some don't; without it they compare equal.",
 }
 
 
@@ -206,9 +206,8 @@ def cell_issue_structs(
         if 6 in rules:
             add(is_currency, 6, c, p, CAUSES[6], s, currency_number(s).cast("string"), ADVICE[6])
         if 7 in rules:
-            # the first digit run without leading zeros, kept as text (it can outgrow bigint)
-            digits = F.coalesce(F.nullif(F.ltrim(run, F.lit("0")), F.lit("")), F.lit("0"))
-            add((run != "") & ~is_currency, 7, c, p, CAUSES[7], s, digits, ADVICE[7])
+            # the digits as written: leading zeros matter in codes and dates
+            add((run != "") & ~is_currency, 7, c, p, CAUSES[7], s, run, ADVICE[7])
         if 8 in rules:
             add(is_url, 8, c, p, CAUSES[8], s, strip_http_prefix(s), ADVICE[8])
     return out

@@ -1,6 +1,7 @@
 """Type inference for text columns: one aggregate decides every column's type.
 
-A column becomes ``bigint`` when every present value is an integer, ``double`` when
+A column becomes ``bigint`` when every present value is an integer that fits (longer
+digit strings stay text, as any number type would change them), ``double`` when
 every present value is a decimal number (``inf``/``nan`` spellings included), ``boolean``
 when every present value is a truth word, and stays ``string`` otherwise. A column
 with no present value stays text. The casts are then one projection.
@@ -30,6 +31,7 @@ def infer_types(df: DataFrame, cols: Sequence[str] | None = None) -> dict[str, s
         aggs += [
             F.count(v).alias(f"n{j}"),
             F.count_if(v.isNotNull() & ~v.rlike(INTEGER_PATTERN)).alias(f"i{j}"),
+            F.count_if(v.isNotNull() & F.trim(v).try_cast("bigint").isNull()).alias(f"o{j}"),
             F.count_if(v.isNotNull() & ~v.rlike(DECIMAL_PATTERN)).alias(f"d{j}"),
             F.count_if(v.isNotNull() & ~v.rlike(BOOLEAN_PATTERN)).alias(f"b{j}"),
         ]
@@ -41,7 +43,7 @@ def infer_types(df: DataFrame, cols: Sequence[str] | None = None) -> dict[str, s
         if row[f"n{j}"] == 0:
             out[c] = "string"
         elif row[f"i{j}"] == 0:
-            out[c] = "bigint"
+            out[c] = "bigint" if row[f"o{j}"] == 0 else "string"
         elif row[f"d{j}"] == 0:
             out[c] = "double"
         elif row[f"b{j}"] == 0:

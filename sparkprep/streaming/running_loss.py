@@ -22,6 +22,8 @@ from sparkprep.session import ship_package
 from sparkprep.streaming.sinks import idempotent_writer
 
 OUTPUT_SCHEMA = "run_id string, epoch int, block long, last_step long, mean_loss double, n_steps long"
+# NaN turns into null on its way from pandas, so a flag carries it.
+EMITTED_SCHEMA = f"{OUTPUT_SCHEMA}, undefined boolean"
 STATE_SCHEMA = "steps array<long>, stamps array<long>, losses array<double>"
 
 
@@ -44,7 +46,7 @@ def block_state_function(every: int):
         if len(order) == every:
             mean = float(np.mean([latest[s][1] for s in order]))
             yield pd.DataFrame(
-                {"run_id": [run_id], "epoch": [int(epoch)], "block": [int(block)], "last_step": [int(order[-1])], "mean_loss": [mean], "n_steps": [len(order)]}
+                {"run_id": [run_id], "epoch": [int(epoch)], "block": [int(block)], "last_step": [int(order[-1])], "mean_loss": [mean], "n_steps": [len(order)], "undefined": [bool(np.isnan(mean))]}
             )
 
     return update
@@ -61,9 +63,10 @@ def block_updates(log: DataFrame, every: int = 2000) -> DataFrame:
         F.unix_micros(F.to_timestamp(F.col("logged_at"))).alias("stamp"),
         F.col("loss").cast("double").alias("loss"),
     )
-    return keyed.groupBy("run_id", "epoch", "block").applyInPandasWithState(
-        block_state_function(every), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    blocks = keyed.groupBy("run_id", "epoch", "block").applyInPandasWithState(
+        block_state_function(every), EMITTED_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
+    return blocks.withColumn("mean_loss", F.when(F.col("undefined"), float("nan")).otherwise(F.col("mean_loss"))).drop("undefined")
 
 
 def start(log: DataFrame, table: str, checkpoint: str, every: int = 2000, available_now: bool = True):

@@ -76,3 +76,11 @@ def test_csv_round_trip(spark):
     key = lambda r: tuple("" if v is None else "\x00" + v for v in r)
     want = sorted((tuple(r) for r in delimited.as_text(df.drop("row_no")).collect()), key=key)
     assert sorted((tuple(r) for r in back.collect()), key=key) == want
+
+
+def test_long_fields_and_quoted_empty_lines_are_kept():
+    names = ["account", "notes"]
+    report, rows = landing.parse_file(("Account,Notes\nAC-1," + "x" * 200_000 + "\n").encode(), names)
+    assert report["status"] == "loaded" and len(rows[0][2]) == 200_000
+    report, rows = landing.parse_file(b'Account\nAC-1\n""\n\nAC-2\n', ["account"])
+    assert [(r[0], r[1]) for r in rows] == [(1, "AC-1"), (2, None), (3, "AC-2")]
