@@ -35,12 +35,14 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Uses the folder the cluster names in ``spark.checkpoint.dir`` (or one already set on
-    the context). Only when neither is set (local runs, tests) a fresh folder is made and
-    registered as the checkpoint folder.
+    the context). Where neither is set, a local session gets a fresh folder, registered as
+    the checkpoint folder; on a cluster that is an error, as machines share no local folder.
     """
     sc = spark.sparkContext
     configured = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="sparkprep-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(configured)
