@@ -8,7 +8,8 @@
    hold links meet in one task. Only a spanning set of links leaves a task.
 4. Links are grouped into components over the whole table.
 
-At 85 % similarity a pair shares none of the 32 bands in about 4 of 100,000 cases.
+A pair shares none of the 36 bands in about 2 of 10,000 cases at 80 % similarity, and in about
+1 of 1,000,000 at 85 %.
 """
 
 from __future__ import annotations
@@ -82,7 +83,7 @@ def comparison_units(members: DataFrame, percent: int) -> DataFrame:
     return dealt.groupBy("class_id").agg(F.flatten(F.collect_list(needed)).alias("units"))
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 80, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """Group documents whose shingle sets share at least ``percent`` of their union.
 
     One row per document: ``id_col``, ``text_hash`` (to find its row again), ``n_shingles``,
@@ -121,7 +122,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, text_col: str = "text",
     return labelled.unionByName(empty).select(F.col("id").alias(id_col), "text_hash", "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def drop_near_duplicates(docs: DataFrame, percent: int = 85, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = 80, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """One document of each group: that with the smallest id; repeated rows of it count once.
 
     Documents without words are no copies of each other and stay, repeated rows once.

@@ -103,4 +103,4 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, at 85 % shared shingles."""
-    return near_duplicates(table(spark, data_dir, "documents").select("doc_id", "text")).drop("text_hash")
+    return near_duplicates(table(spark, data_dir, "documents").select("doc_id", "text"), percent=85).drop("text_hash")

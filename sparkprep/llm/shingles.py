@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
-SIGNATURE = 256
-BANDS = 32
+SIGNATURE = 252
+BANDS = 36
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0x9E3779B97F4A7C13)
