@@ -11,8 +11,8 @@ from sparkprep.llm.near_duplicates import drop_near_duplicates
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the classifier, learned from the labels table, does not reject."""
-    votes = quality_votes.fit_votes(docs, queries.table(spark, sf_dir, "labels"))
+    """Documents that the classifier does not reject; held-out labels stay unseen, to measure it by."""
+    votes = quality_votes.fit_votes(docs, queries.table(spark, sf_dir, "labels").where(~queries.held_out()))
     return quality_votes.score_quality(docs, votes, score_col="__score").where(F.col("__score") >= queries.KEEP_SCORE).drop("__score")
 
 
