@@ -54,12 +54,23 @@ def packed_shingles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series([shingle_set(t).tobytes() for t in texts], dtype=object)
 
 
-def candidate_clusters(classes: DataFrame) -> DataFrame:
-    """(node, component) of classes that share band keys with others."""
+def candidate_links(classes: DataFrame) -> DataFrame:
+    """(a, b) links that connect all classes with a band key in common.
+
+    Every band is named by its smallest class. A class and all its bands' names hang together
+    through the smallest of these names, so a large group needs about one link per class
+    however many bands its classes share.
+    """
     banded = classes.select("class_id", F.explode("bands").alias("band"))
     first = banded.groupBy("band").agg(F.min("class_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    links = banded.join(first, "band").where("class_id != first").select(F.col("class_id").alias("a"), F.col("first").alias("b"))
-    return connected_components(links)
+    names = banded.join(first, "band").groupBy("class_id").agg(F.collect_set("first").alias("names"))  # at most one per band
+    links = names.select(F.explode(F.array_union("names", F.array("class_id"))).alias("a"), F.array_min("names").alias("b"))
+    return links.where("a != b").distinct()
+
+
+def candidate_clusters(classes: DataFrame) -> DataFrame:
+    """(node, component) of classes that share band keys with others."""
+    return connected_components(candidate_links(classes))
 
 
 def comparison_units(members: DataFrame, percent: int) -> DataFrame:
