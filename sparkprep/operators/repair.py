@@ -17,15 +17,6 @@ from pyspark.sql import types as T
 from sparkprep.operators.columns import q
 from sparkprep.operators.quality import ROW_COL
 
-# Upper bound on a decision table that may be broadcast; larger ones are shuffled.
-BROADCAST_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def current_policy(policy: DataFrame) -> DataFrame:
     """The standing decision per (column_name, cause): the latest ``decided_at``, then the
@@ -74,7 +65,7 @@ def accepted_issues(issues: DataFrame, decisions: DataFrame) -> DataFrame:
     yes = decisions.where(F.col("accept") == F.lit(True)).select(
         F.col("column_name").alias("col"), "cause", F.col("policy_id").alias("applied_policy_id")
     )
-    return issues.join(broadcast_if_small(yes), ["col", "cause"], "inner")
+    return issues.join(yes, ["col", "cause"], "inner")
 
 
 def apply_fixes(df: DataFrame, id_col: str, accepted: DataFrame) -> DataFrame:

@@ -22,6 +22,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkprep.session import work_dir
+
 
 def with_vector(df: DataFrame, features: str, out: str = "__vec") -> DataFrame:
     """MLlib needs a vector column; nulls inside the array become 0."""
@@ -38,6 +40,8 @@ def fit_logistic(
 ) -> LogisticRegressionModel:
     """Fit MLlib logistic regression (binomial or multinomial) on an array feature column."""
     data = with_vector(train.where(F.col(label).isNotNull()), features).select("__vec", F.col(label).cast("double").alias("__label"))
+    work_dir(data.sparkSession)
+    data = data.checkpoint()  # features are made by all tasks, before the partitions are merged
     n_rows = data.count()
     parts = data.rdd.getNumPartitions()
     wanted = max(1, min(parts, math.ceil(n_rows / ROWS_PER_PARTITION)))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkprep.operators import features
-from sparkprep.operators.repair import broadcast_if_small
 from sparkprep.session import new_output_dir
 from sparkprep.sources.tables import read_table
 
@@ -29,7 +28,7 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class labels as stored (case matters) to 0..k-1 in sorted order; null stays null."""
     s = specimens(spark, data_dir)
     labels = features.label_table(s, "class").withColumnRenamed("label_value", "class").withColumnRenamed("label_id", "label")
-    return s.select("specimen_id", "class").join(broadcast_if_small(labels), "class", "left").select("specimen_id", "label")
+    return s.select("specimen_id", "class").join(labels, "class", "left").select("specimen_id", "label")
 
 
 def split_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +44,19 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select("specimen_id", vec.alias("features"), label.alias("label"))
 
 
+def classed_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Specimens with a class, which is trimmed and lower-cased."""
+    return specimens(spark, data_dir).where(F.col("class").isNotNull()).withColumn("class", F.lower(F.trim(F.col("class"))))
+
+
+def encode_stored(rows: DataFrame, encoder: str) -> DataFrame:
+    """Feature vectors and labels of raw rows, by the category and label tables stored under ``encoder``."""
+    cats = features.collect_categories(rows.sparkSession.read.parquet(f"{encoder}/categories"))
+    labels = rows.sparkSession.read.parquet(f"{encoder}/labels").select(F.col("label_value").alias("class"), F.col("label_id").cast("float").alias("label"))
+    encoded = rows.select("specimen_id", "class", features.one_hot_vector(cats).alias("features"))
+    return encoded.join(labels, "class", "left").select("specimen_id", "features", "label")
+
+
 def prepare_specimen_dataset(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Float one-hot feature vectors, encoded labels and an exact seeded 70/15/15 split.
 
@@ -52,14 +64,8 @@ def prepare_specimen_dataset(spark: SparkSession, data_dir: str, out: str | None
     Writes the category table and the label table under ``out``.
     """
     out = out or new_output_dir(spark, "specimen-dataset")
-    s = specimens(spark, data_dir).where(F.col("class").isNotNull()).withColumn("class", F.lower(F.trim(F.col("class"))))
-    cat_table = features.category_table(s, NOMINAL)
-    cat_table.write.parquet(f"{out}/categories")
-    cats = features.collect_categories(spark.read.parquet(f"{out}/categories"))
-    labels = features.label_table(s, "class")
-    labels.write.parquet(f"{out}/labels")
-    labels = spark.read.parquet(f"{out}/labels")
-    enc = s.select("specimen_id", "class", features.one_hot_vector(cats).alias("features"))
-    enc = enc.join(broadcast_if_small(labels.withColumnRenamed("label_value", "class")), "class", "left")
-    split = features.exact_split(enc, "specimen_id", seed=SEED)
-    return split.select("specimen_id", "features", F.col("label_id").cast("float").alias("label"), "split")
+    s = classed_specimens(spark, data_dir)
+    features.category_table(s, NOMINAL).write.parquet(f"{out}/categories")
+    features.label_table(s, "class").write.parquet(f"{out}/labels")
+    split = features.exact_split(encode_stored(s, out), "specimen_id", seed=SEED)
+    return split.select("specimen_id", "features", "label", "split")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from sparkprep.operators import metrics, train
 from sparkprep.operators.features import channel_sums
-from sparkprep.operators.repair import broadcast_if_small
 from sparkprep.plans import images as image_jobs
 from sparkprep.plans import specimens as specimen_jobs
 from sparkprep.plans import text as text_jobs
@@ -31,6 +30,12 @@ def fit_specimen_classifier(spark: SparkSession, data_dir: str, out: str | None
     return scored.select("specimen_id", "split", "predicted", F.get(F.col("probs"), 1).alias("prob_p"))
 
 
+def score_with_stored(rows: DataFrame, model: str, encoder: str) -> DataFrame:
+    """Score raw specimen rows with nothing but a stored model and its stored encoder."""
+    scored = train.score_logistic(LogisticRegressionModel.load(model), specimen_jobs.encode_stored(rows, encoder), "features")
+    return scored.select("specimen_id", F.col("predicted").alias("predicted_reloaded"), F.get(F.col("probs"), 1).alias("prob_p_reloaded"))
+
+
 def save_and_reload_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Fit, store the classifier with its category and label tables, reload and rescore.
 
@@ -43,14 +48,8 @@ def save_and_reload_model(spark: SparkSession, data_dir: str, out: str | None =
     model.write().overwrite().save(f"{out}/model")
     held = data.where(F.col("split") != "train")
     first = train.score_logistic(model, held, "features").select("specimen_id", "split", "predicted", F.get(F.col("probs"), 1).alias("prob_p"))
-    reloaded = LogisticRegressionModel.load(f"{out}/model")
-    # the reloaded encoder: category and label tables written next to the model
-    cats = spark.read.parquet(f"{out}/dataset/categories")
-    labels = spark.read.parquet(f"{out}/dataset/labels")
-    _ = (cats.count(), labels.count())
-    second = train.score_logistic(reloaded, held, "features").select(
-        "specimen_id", F.col("predicted").alias("predicted_reloaded"), F.get(F.col("probs"), 1).alias("prob_p_reloaded")
-    )
+    raw = specimen_jobs.classed_specimens(spark, data_dir).join(held.select("specimen_id"), "specimen_id", "left_semi")
+    second = score_with_stored(raw, f"{out}/model", f"{out}/dataset")
     both = first.join(second, "specimen_id")
     return both.withColumn("identical", (F.col("predicted") == F.col("predicted_reloaded")) & (F.abs(F.col("prob_p") - F.col("prob_p_reloaded")) <= 1e-12))
 
@@ -93,7 +92,7 @@ def train_image_classifier(spark: SparkSession, data_dir: str, out: str | None =
         read_table(spark, data_dir, "class_names").where(F.col("dataset") == "images")
         .select(F.col("label_id").alias("predicted"), "label_name").dropDuplicates(["predicted"])
     )
-    return scored.join(broadcast_if_small(names), "predicted", "left").select("image_id", F.col("predicted").alias("predicted_label"), "label_name")
+    return scored.join(names, "predicted", "left").select("image_id", F.col("predicted").alias("predicted_label"), "label_name")
 
 
 # ------------------------------------------------------------------ sentence pairs

@@ -18,7 +18,12 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
-    """Read one table stored as ``<data_dir>/<name>.parquet``, spread over the cores."""
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_rows: bool | None = None) -> DataFrame:
+    """Read one table stored as ``<data_dir>/<name>.parquet``.
+
+    Its rows are spread over the cores if ``spread_rows`` says so; by default only in local sessions.
+    """
+    if spread_rows is None:
+        spread_rows = spark.sparkContext.master.startswith("local")
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
     return spread(df) if spread_rows else df

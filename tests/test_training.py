@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from sparkprep.operators import train
-from sparkprep.plans import specimens, training
+from sparkprep.plans import specimens, text, training
 
 
 def test_specimen_classifier_accuracy(spark, sf01):
@@ -35,6 +35,24 @@ def test_reloaded_model_scores_identically(spark, sf01):
     assert out.where(~F.col("identical")).count() == 0
 
 
+def test_reloaded_scores_come_from_the_stored_encoder(spark, sf001, tmp_path):
+    """Renaming the stored categories leaves every row without a known one, so scores change."""
+    out = str(tmp_path / "model")
+    training.fit_specimen_classifier(spark, sf001, out)
+    rows = specimens.classed_specimens(spark, sf001)
+    broken = str(tmp_path / "broken")
+    spark.read.parquet(f"{out}/dataset/categories").withColumn("category", F.concat("category", F.lit("?"))).write.parquet(f"{broken}/categories")
+    spark.read.parquet(f"{out}/dataset/labels").write.parquet(f"{broken}/labels")
+    right, wrong = ({r["specimen_id"]: r["prob_p_reloaded"] for r in training.score_with_stored(rows, f"{out}/model", e).collect()} for e in (f"{out}/dataset", broken))
+    assert right.keys() == wrong.keys() and right != wrong
+
+
+def test_encoded_pairs_are_written_per_split(spark, sf001, tmp_path):
+    pairs = text.prepare_pair_dataset(spark, sf001, out=str(tmp_path / "pairs"))
+    for split, n in pairs.groupBy("split").count().collect():
+        assert spark.read.parquet(str(tmp_path / "pairs" / f"split={split}")).count() == n > 0
+
+
 def test_newton_recovers_planted_weights(spark):
     # made-up rows from a known logistic model: y = 1 when 2x - 1 + noise > 0
     df = spark.range(20000).selectExpr("rand(7) * 4 - 2 as x", "randn(11) as e").selectExpr("x", "cast(2 * x - 1 + e * 0.3 > 0 as int) as y")
