@@ -128,9 +128,8 @@ def _encoder(spark: SparkSession, definition: str, decoded: bool):
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series | pd.DataFrame]:
         codec = load_bpe(shared.value)
         for texts in batches:
-            ids = [codec.encode(t or "") for t in texts]
-            packed = [i.tobytes() for i in ids]
-            yield pd.DataFrame({"ids": packed, "decoded": [codec.decode(i) for i in ids]}) if decoded else pd.Series(packed, dtype=object)
+            packed = [codec.encode(t or "").tobytes() for t in texts]
+            yield pd.DataFrame({"ids": packed, "decoded": [codec.decode(np.frombuffer(p, dtype="<u4")) for p in packed]}) if decoded else pd.Series(packed, dtype=object)
 
     run.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame] if decoded else Iterator[pd.Series]}
     return F.pandas_udf(run, kind)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkprep.llm.bpe import encode_texts
+from sparkprep.llm.components import stored
 from sparkprep.session import ship_package
 
 GROUP_DOCUMENTS = 8192
@@ -91,8 +92,16 @@ def assign_sequences(pieces: DataFrame, documents: int, capacity: int = 1024, ke
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 2, text_col: str = "text", key_col: str = "doc_id") -> DataFrame:
-    """Tokenise, cut and place every document; one row per piece with its ``token_ids``."""
-    return assign_sequences(cut_documents(docs, tokenizer_path, capacity, end_id, text_col), docs.count(), capacity, key_col)
+    """Tokenise, cut and place every document; one row per piece with its ``token_ids``.
+
+    The pieces are stored first. Only their lengths go to the tasks that place them, so a task's
+    memory doesn't depend on the size of the ids.
+    """
+    cut = cut_documents(docs, tokenizer_path, capacity, end_id, text_col).drop("sequence_id", "offset")
+    pieces = stored(cut.withColumn("__row", F.monotonically_increasing_id()), "pieces")
+    light = pieces.select("__row", F.col(key_col).alias("__key"), "piece", "length")
+    places = assign_sequences(light, pieces.where("piece = 0").count(), capacity, "__key").select("__row", "sequence_id", "offset")
+    return pieces.join(places, "__row").drop("__row")
 
 
 def gather_sequences(packed: DataFrame) -> DataFrame:
