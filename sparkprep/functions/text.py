@@ -56,9 +56,9 @@ def strip_leading_chars(s: Column, chars: str) -> Column:
     return F.ltrim(s, F.lit(chars)) if chars else s
 
 
-def parse_numeric(s: Column) -> Column:
-    """Delete every character except digits, ``.`` and ``-``, then parse; failures are null."""
-    return F.regexp_replace(s, NON_NUMERIC_CHARS, "").try_cast("double")
+def parse_numeric(s: Column, delete: str = NON_NUMERIC_CHARS) -> Column:
+    """Delete what matches ``delete`` (all but digits, ``.`` and ``-``), then parse; failures are null."""
+    return F.regexp_replace(s, delete, "").try_cast("double")
 
 
 def quote_regex(literal: str) -> str:

@@ -8,6 +8,7 @@ quantile pass where quartiles are needed), then the wide result row is unpivoted
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,6 +64,8 @@ def _present_value(df: DataFrame, c: str) -> Column:
     dt = df.schema[c].dataType
     if isinstance(dt, (T.DoubleType, T.FloatType)):
         return F.when(~F.isnan(q(c)), q(c))
+    if isinstance(dt, T.BinaryType):  # images and files are compared by digest, not shuffled whole
+        return F.sha2(q(c), 256)
     return q(c)
 
 
@@ -189,6 +192,17 @@ def approx_quartile_report(df: DataFrame, cols: Sequence[str], k: float = 1.5, a
     return df.sparkSession.createDataFrame(rows, "column_name string, q25 double, q50 double, q75 double, lo double, hi double")
 
 
+def profile_by(df: DataFrame, by: str, k: float = 1.5) -> DataFrame:
+    """One ``profile_report`` for each value of ``by``, a column of few names such as a split."""
+    numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType) and f.name != by]
+    # the first part is empty and only gives the columns, for tables without rows
+    values = [None, *(r[0] for r in df.select(q(by)).distinct().orderBy(by).collect() if r[0] is not None)]
+    parts = [
+        profile_report(df.where(q(by).eqNullSafe(F.lit(v))), by, numeric, k).select(F.lit(v).cast(df.schema[by].dataType).alias(by), "*") for v in values
+    ]
+    return reduce(DataFrame.unionByName, parts).where("n_rows > 0")
+
+
 def profile_report(df: DataFrame, id_col: str, numeric: Sequence[str], k: float = 1.5) -> DataFrame:
     """Type, missing, distinct, negative and outlier counts of every column in one report.
 

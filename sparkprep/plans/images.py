@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkprep.operators import batches, features
-from sparkprep.operators.profile import overview
+from sparkprep.operators.profile import overview, profile_by
 from sparkprep.session import new_output_dir
 from sparkprep.sources.tables import read_table
 
@@ -31,6 +31,12 @@ def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview(images(spark, data_dir), by="split")
 
 
+def profile_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column profiles of the image and sentence-pair tables, one block per split, to compare the splits."""
+    tables = [profile_by(read_table(spark, data_dir, name), "split").select(F.lit(name).alias("dataset"), "*") for name in ("images", "sentence_pairs")]
+    return tables[0].unionByName(tables[1])
+
+
 def image_to_tensor(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.image_to_tensor(images(spark, data_dir)).select("image_id", "tensor")
 

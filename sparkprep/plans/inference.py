@@ -7,14 +7,17 @@ over word ids, standing in for whatever model a caller supplies. All data moveme
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkprep.functions.arrays import softmax
-from sparkprep.operators import scoring, tokens
+from sparkprep.operators import language, scoring, tokens
 from sparkprep.plans import text as text_jobs
+from sparkprep.plans.prompts import corpus_sentences
 from sparkprep.sources.tables import read_table
 
 # The task names a prompt may ask for.
@@ -160,40 +163,40 @@ def validate_prompts(prompts: DataFrame, files: DataFrame) -> DataFrame:
 RESULT_SCHEMA = "prompt_id long, task string, valid boolean, reason string, rank int, label string, score double, text string, start int, end int"
 
 
-def run_inference_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate each prompt's task and inputs, then score the valid ones per task.
+def task_rows(df: DataFrame, task: str | Column, **values: str) -> DataFrame:
+    """Rows of the common result schema for valid prompts; columns not named in ``values`` are null."""
+    fields = [f.strip().split(" ") for f in RESULT_SCHEMA.split(",")]
+    given = {"prompt_id": F.col("prompt_id"), "task": F.lit(task) if isinstance(task, str) else task, "valid": F.lit(True)} | {k: F.col(v) for k, v in values.items()}
+    return df.select(*[given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in fields])
+
 
-    Output is one long table: invalid prompts carry their reason; valid ones carry
-    their task's result rows (label and score, ranked candidates, spans or text).
+def run_inference_tasks(spark: SparkSession, data_dir: str, make_classifier=make_sentiment_model) -> DataFrame:
+    """Validate each prompt's task and inputs, then answer the valid ones by their task.
+
+    One long table. Invalid prompts carry their reason. Text classification uses the caller's
+    classifier over two labels; zero-shot prompts give ranked candidates, named entities and
+    question answering give spans, masked texts give ranked words. Valid prompts of other tasks
+    have no result and say that there is no model for them.
     """
-    prompts = read_table(spark, data_dir, "prompts")
-    checked = validate_prompts(prompts, read_table(spark, data_dir, "raw_files"))
-    invalid = checked.where(~F.col("valid")).select(
-        "prompt_id", F.col("task_name").alias("task"), "valid", "reason",
-        *[F.lit(None).cast(t).alias(c) for c, t in [("rank", "int"), ("label", "string"), ("score", "double"), ("text", "string"), ("start", "int"), ("end", "int")]],
-    )
-    ok = checked.where(F.col("valid"))
-    ids = _prompt_ids(spark, data_dir, ok.select("prompt_id", "task_name", "text", "question", "context", "top_k", "max_length"))
-    scored = scoring.predict(ids, make_sentiment_model, ["ids"], "array<float>", out="logits")
-    probs = softmax(F.col("logits"))
-    labels = F.array(*[F.lit(x) for x in SENTIMENT_LABELS])
-    best = F.array_position(probs, F.array_max(probs)).cast("int") - 1
-    # single-label tasks: the most probable label
-    result = scored.select(
-        "prompt_id", F.col("task_name").alias("task"), F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"),
-        F.lit(1).alias("rank"),
-        F.when(F.col("task_name") == "fill-mask", F.lit(None)).otherwise(F.get(labels, best)).alias("label"),
-        F.get(probs, best).alias("score"),
-        F.when(F.col("task_name").isin("text-generation", "summarization", "translation", "image-to-text", "image-text-to-text", "automatic-speech-recognition"),
-               F.substring(F.col("text"), 1, F.coalesce(F.col("max_length"), F.lit(64)))).alias("text"),
-        F.lit(None).cast("int").alias("start"), F.lit(None).cast("int").alias("end"),
-    ).where(~F.col("task").isin("zero-shot-classification", "ner"))
-    zs = zero_shot_rank(spark, data_dir).select(
-        "prompt_id", F.lit("zero-shot-classification").alias("task"), F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"),
-        "rank", "label", "score", F.lit(None).cast("string").alias("text"), F.lit(None).cast("int").alias("start"), F.lit(None).cast("int").alias("end"),
-    )
-    ner = group_entities(spark, data_dir).select(
-        "prompt_id", F.lit("ner").alias("task"), F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"),
-        F.lit(None).cast("int").alias("rank"), F.col("entity").alias("label"), "score", F.col("word").alias("text"), F.col("start").cast("int"), F.col("end").cast("int"),
-    )
-    return invalid.unionByName(result).unionByName(zs).unionByName(ner)
+    checked = validate_prompts(read_table(spark, data_dir, "prompts"), read_table(spark, data_dir, "raw_files"))
+    task, ok = F.col("task_name"), checked.where("valid")
+    classified = ("text-classification", "sentiment-analysis")
+    answered = (*classified, "zero-shot-classification", "ner", "fill-mask", "question-answering")
+    invalid = task_rows(checked.where(~F.col("valid")), task, reason="reason").withColumn("valid", F.lit(False))
+    unanswered = task_rows(ok.where(~task.isin(*answered)).withColumn("why", F.lit("no model for this task")), task, reason="why")
+
+    ids = _prompt_ids(spark, data_dir, ok.where(task.isin(*classified)).select("prompt_id", "task_name", "text"))
+    scored = scoring.predict(ids, make_classifier, ["ids"], "array<float>", out="logits").select("prompt_id", "task_name", softmax(F.col("logits")).alias("probs"))
+    best = F.array_position("probs", F.array_max("probs")).cast("int") - 1
+    labels = scored.select("prompt_id", "task_name", F.lit(1).alias("rank"), F.get(F.array(*map(F.lit, SENTIMENT_LABELS)), best).alias("label"), F.get("probs", best).alias("score"))
+    fills = language.fill_masks(ok.where(task == "fill-mask"), "prompt_id", "text", F.coalesce("top_k", F.lit(5)), language.follower_counts(corpus_sentences(spark, data_dir), "sentence"))
+    answers = language.best_sentences(ok.where(task == "question-answering"), "prompt_id", "question", "context")
+    results = [
+        unanswered,
+        task_rows(labels, task, rank="rank", label="label", score="score"),
+        task_rows(zero_shot_rank(spark, data_dir), "zero-shot-classification", rank="rank", label="label", score="score"),
+        task_rows(group_entities(spark, data_dir), "ner", label="entity", score="score", text="word", start="start", end="end"),
+        task_rows(fills, "fill-mask", rank="rank", label="token", score="score", text="filled"),
+        task_rows(answers, "question-answering", score="score", text="answer", start="start", end="end"),
+    ]
+    return reduce(DataFrame.unionByName, results, invalid)

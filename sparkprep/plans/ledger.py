@@ -155,6 +155,15 @@ def impute_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
     return impute.impute_iterative(led, NUMERIC, max_iter=10).select(ID, *NUMERIC)
 
 
+def complete_numeric_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All amounts as numbers without gaps: prices and weights are parsed, then every gap is imputed."""
+    amounts = ["checking", "savings", "unit_price", "weight", "visits"]
+    led = load_ledger(spark, data_dir).select(ID, *amounts)
+    led = strings.parse_numeric(strings.parse_numeric(led, "unit_price"), "weight", delete="[^0-9.]")
+    gaps = sum((~is_finite(F.col(c))).cast("int") for c in amounts)
+    return impute.impute_iterative(led.withColumn("n_imputed", gaps), amounts, max_iter=10, decimals=2)
+
+
 # ---------------------------------------------------------------- order-dependent
 
 def drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

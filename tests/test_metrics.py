@@ -63,3 +63,20 @@ def test_running_loss_matches_brute_force(spark):
     steps = metrics.resolve_restarts(df)
     got = {(r.run_id, r.block): (r.last_step, r.mean_loss) for r in metrics.running_loss(steps, every=4).collect()}
     assert got == {("a", 0): (3, (0 + 1 + 100 + 3) / 4), ("a", 1): (7, (4 + 5 + 6 + 7) / 4), ("b", 0): (3, 1.5), ("b", 1): (7, 5.5)}
+
+
+def test_confusion_counts_and_shares(spark):
+    df = spark.createDataFrame([("a", [1.0, 2.0], 1), ("a", [3.0, 2.0], 1), ("a", [3.0, 2.0], 1), ("a", None, 1), ("a", [1.0, 0.0], None), ("b", [1.0, 0.0], 0)], "run string, logits array<float>, label int")
+    got = {(r.run, r.label, r.predicted): (r.n, round(r.share, 4)) for r in metrics.confusion(df, ["run"]).collect()}
+    assert got == {("a", 1, 1): (1, 0.3333), ("a", 1, 0): (2, 0.6667), ("b", 0, 0): (1, 1.0)}
+
+
+def test_best_epoch_and_its_loss(spark):
+    scores = spark.createDataFrame([("a", 1, 0.5), ("a", 2, 0.7), ("a", 3, 0.7), ("b", 2, 0.0)], "run string, epoch int, accuracy double")
+    got = {r.run: tuple(r)[1:] for r in metrics.best_epochs(scores, ["run"]).collect()}
+    assert got == {"a": (2, 0.7, 3, 0.7), "b": (2, 0.0, 2, 0.0)}
+    early, late = datetime(2026, 1, 1), datetime(2026, 1, 2)
+    nan = float("nan")
+    log = spark.createDataFrame([("a", 1, 0, 9.0, early), ("a", 1, 0, 1.0, late), ("a", 1, 1, nan, late), ("a", 1, 1, 3.0, late), ("a", 1, 1, 5.0, late), ("b", 1, 0, nan, late), ("b", 1, 1, 1.0, late)], "run_id string, epoch int, step long, loss double, logged_at timestamp_ntz")
+    losses = {r.run_id: r.train_loss for r in metrics.epoch_losses(log).collect()}
+    assert losses["a"] == 2.0 and np.isnan(losses["b"])
