@@ -72,9 +72,18 @@ def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"))
 
 
+def in_steps(value: Column) -> Column:
+    """Whole steps of 1/256; null if not finite, as ``floor`` would make a number of it."""
+    steps = 256 * value.cast("double")
+    return F.when(F.abs(steps) < float("inf"), F.floor(steps).cast("double"))
+
+
 def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five nearest other embeddings of every fiftieth one, by inner product in 1/256 steps."""
-    vectors = table(spark, data_dir, "embeddings").select("vec_id", F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double")).alias("vector"))
+    """The five nearest other embeddings of every fiftieth one, by inner product in 1/256 steps.
+
+    Embeddings with a component that is null or not finite take no part.
+    """
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", F.transform("embedding", in_steps).alias("vector"))
     return vector_search.exact_top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5)
 
 
