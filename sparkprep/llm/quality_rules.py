@@ -15,7 +15,7 @@ RULES = {
     "few_words": "n_words < 50",
     "repeated_words": "100 * n_repeat_words > 50 * n_words",
     "symbols": "10 * n_symbols > n_words",
-    "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
+    "repeated_lines": "10 * dup_line_chars > 3 * word_chars",
     "short_words": "word_chars < 2 * n_words",
     "long_words": "word_chars > 20 * n_words",
     "exclamations": "10 * n_exclamations > 3 * n_words",
@@ -27,7 +27,7 @@ POLICIES = {
     "v1": list(RULES),
 }
 
-MEASUREMENTS = ["n_words", "word_chars", "n_symbols", "n_exclamations", "n_lines", "n_dup_lines", "n_repeat_words"]
+MEASUREMENTS = ["n_words", "word_chars", "n_symbols", "n_exclamations", "n_lines", "n_dup_lines", "dup_line_chars", "n_repeat_words"]
 
 
 def policy_mask(version: str) -> int:
@@ -68,6 +68,8 @@ def rule_ledger(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add the measurements and ``failed_rules``, a bit per failed rule, to every document.
 
     Words are runs of characters other than ASCII white space; lines count if they hold a word.
+    Repeated lines are judged by their share of the words' characters, not of the lines: one
+    short line said twice is much of a text of three lines, but little of what it says.
     A null text measures like an empty one. Columns of these names are replaced, other columns
     stay, and so do repeated rows.
     """
@@ -78,15 +80,20 @@ def rule_ledger(docs: DataFrame, text_col: str = "text") -> DataFrame:
     # Always 0, but not known to be: a filter on the results is then applied to them, not pushed
     # below, where it would compute every measurement again for each mention.
     never = F.shiftrightunsigned(F.monotonically_increasing_id(), 63)
+    once = F.array_distinct("__lines")
+    n_dup_lines = F.size("__lines") - F.size(once)
+    once_chars = F.length(F.regexp_replace(F.array_join(once, ""), r"[\x20\x09-\x0D]+", ""))
+    word_chars = F.length(F.array_join("__words", ""))
     split = docs.select(*keep, words.alias("__words"), lines.alias("__lines"))
     measured = split.withColumn("__placed", placed_windows("__words")).select(
         *keep,
         (F.size("__words") + never).cast("long").alias("n_words"),
-        F.length(F.array_join("__words", "")).cast("long").alias("word_chars"),
+        word_chars.cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.regexp_count(text, F.lit("!")).cast("long").alias("n_exclamations"),
         F.size("__lines").cast("long").alias("n_lines"),
-        (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long").alias("n_dup_lines"),
+        n_dup_lines.cast("long").alias("n_dup_lines"),
+        F.when(n_dup_lines > 0, word_chars - once_chars).otherwise(0).cast("long").alias("dup_line_chars"),
         repeated_words("__words", "__placed").alias("n_repeat_words"),
     )
     bits = sum((F.when(F.expr(fails), 1 << bit).otherwise(0) for bit, fails in enumerate(RULES.values())), F.lit(0))
