@@ -70,17 +70,23 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     return bins, offsets
 
 
-def assign_sequences(pieces: DataFrame, documents: int, capacity: int = 1024, key_col: str = "doc_id") -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces that have a ``length`` of at most ``capacity``.
+def numbered(pieces: DataFrame) -> DataFrame:
+    """Store pieces with ``__row``, a number that no other piece has, so that it stays the same."""
+    return stored(pieces.withColumn("__row", F.monotonically_increasing_id()), "pieces")
+
+
+def assign_sequences(pieces: DataFrame, documents: int, capacity: int = 1024) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to numbered pieces with a ``length`` of at most ``capacity``.
 
     ``documents`` is the number of documents the pieces come from. Pieces are dealt by a hash
-    of ``key_col`` and ``piece`` into groups of about ``GROUP_DOCUMENTS`` documents, and each
-    group is packed on its own, longest first. Ids are unique, not consecutive.
+    of ``__row`` into groups of about ``GROUP_DOCUMENTS`` documents, however many documents have
+    no id or the same one, and each group is packed on its own, longest first. Ids are unique,
+    not consecutive.
     """
     ship_package(pieces.sparkSession)
     groups = max(1, -(-documents // GROUP_DOCUMENTS))
     keep = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    dealt = pieces.select(*keep, F.pmod(F.xxhash64(key_col, "piece"), F.lit(groups)).alias("__group"))
+    dealt = pieces.select(*keep, F.pmod(F.xxhash64("__row"), F.lit(groups)).alias("__group"))
     schema = T.StructType([*pieces.select(*keep).schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
 
     def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -91,16 +97,15 @@ def assign_sequences(pieces: DataFrame, documents: int, capacity: int = 1024, ke
     return dealt.groupBy("__group").applyInPandas(pack, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 2, text_col: str = "text", key_col: str = "doc_id") -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 2, text_col: str = "text") -> DataFrame:
     """Tokenise, cut and place every document; one row per piece with its ``token_ids``.
 
     The pieces are stored first. Only their lengths go to the tasks that place them, so a task's
     memory doesn't depend on the size of the ids.
     """
     cut = cut_documents(docs, tokenizer_path, capacity, end_id, text_col).drop("sequence_id", "offset")
-    pieces = stored(cut.withColumn("__row", F.monotonically_increasing_id()), "pieces")
-    light = pieces.select("__row", F.col(key_col).alias("__key"), "piece", "length")
-    places = assign_sequences(light, pieces.where("piece = 0").count(), capacity, "__key").select("__row", "sequence_id", "offset")
+    pieces = numbered(cut)
+    places = assign_sequences(pieces.select("__row", "length"), pieces.where("piece = 0").count(), capacity).select("__row", "sequence_id", "offset")
     return pieces.join(places, "__row").drop("__row")
 
 

@@ -49,7 +49,7 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     pieces = packing.cut_documents(docs.select("doc_id", "text"), tokenizer_path())
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"))
-    return packing.assign_sequences(digests, docs.count())
+    return packing.assign_sequences(packing.numbered(digests), docs.count()).drop("__row")
 
 
 def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
