@@ -165,9 +165,13 @@ def find_personal_data(docs: DataFrame, tagger: CharTagger | None, text_col: str
 
 
 def label_sample(docs: DataFrame, most: int = 3000, text_col: str = "text") -> DataFrame:
-    """At most ``most`` distinct texts with a digit or an at sign, labelled by the patterns."""
-    texts = docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike("[0-9@]"))
-    picked = texts.withColumn("order", F.xxhash64("text")).orderBy("order").limit(most).select("text").distinct()
+    """At most ``most`` distinct texts with a digit or an at sign, labelled by the patterns.
+
+    Copies are merged by their hashes before the sample is cut, so they take one place together.
+    """
+    texts = docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike("[0-9@]")).withColumn("order", F.xxhash64("text"))
+    first = texts.select("order").distinct().orderBy("order").limit(most)
+    picked = texts.join(F.broadcast(first), "order", "left_semi").select("text").distinct()
     return find_personal_data(stored(picked, "labelled"), None)
 
 
