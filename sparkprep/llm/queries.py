@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sparkprep.llm import packing, personal_data, quality_rules, quality_votes, secrets, token_counts, vector_search
 from sparkprep.llm.bpe import encode_texts, token_count
 from sparkprep.llm.near_duplicates import near_duplicates
+from sparkprep.llm.runs import collapse_runs
 from sparkprep.session import new_output_dir
 
 TOKENIZER = "byte_bpe_50k"
@@ -113,3 +114,15 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, at 85 % shared shingles."""
     return near_duplicates(table(spark, data_dir, "documents").select("doc_id", "text"), percent=85).drop("text_hash")
+
+
+def report_runs(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in every document: their number, the longest, and digests of all and of the text without them."""
+    found = collapse_runs(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    rows = found.select("doc_id", "runs", "collapsed", longest.alias("top"), F.array_join(lines, "").alias("lines"))
+    start, length, period = -F.col("top.start"), F.col("top.length"), -F.col("top.period")
+    return rows.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"), F.sha2("lines", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
