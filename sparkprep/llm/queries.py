@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sparkprep.llm import packing, personal_data, quality_rules, quality_votes, secrets, token_counts, vector_search
 from sparkprep.llm.bpe import encode_texts, token_count
+from sparkprep.llm.lexical_search import rank_documents
 from sparkprep.llm.near_duplicates import near_duplicates
 from sparkprep.llm.runs import collapse_runs
 from sparkprep.session import new_output_dir
@@ -126,3 +127,8 @@ def report_runs(docs: DataFrame) -> DataFrame:
     return rows.select(
         "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
         F.floor(1000 * length / period).alias("exponent_milli"), F.sha2("lines", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def rank_documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that share the weightiest terms with each benchmark item."""
+    return rank_documents(table(spark, data_dir, "benchmark"), table(spark, data_dir, "documents"))
