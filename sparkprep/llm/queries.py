@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprep.llm import packing, personal_data, quality_rules, quality_votes, secrets, token_counts, vector_search
+from sparkprep.llm import captures, packing, personal_data, quality_rules, quality_votes, secrets, token_counts, vector_search
 from sparkprep.llm.bpe import encode_texts, token_count
 from sparkprep.llm.lexical_search import rank_documents
 from sparkprep.llm.near_duplicates import near_duplicates
@@ -132,3 +132,12 @@ def report_runs(docs: DataFrame) -> DataFrame:
 def rank_documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 documents that share the weightiest terms with each benchmark item."""
     return rank_documents(table(spark, data_dir, "benchmark"), table(spark, data_dir, "documents"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as web archives, find them again by their addresses, and tell what each record holds."""
+    pages, folder = table(spark, data_dir, "pages"), new_output_dir(spark, "web-archives")
+    captures.write_archives(pages, folder)
+    records = captures.read_captures(captures.find_captures(spark, folder, pages), payloads=False)
+    id_type = pages.schema["page_id"].dataType
+    return records.select(F.col("id").try_cast(id_type).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").try_cast(id_type).alias("refers_to"))
