@@ -37,6 +37,7 @@ KEY_CHARS = 128
 ARCHIVE_BYTES = 1 << 30
 READ_BYTES = 8 << 20
 READ_GAP = 64 << 10
+TASK_BYTES = 128 << 20
 
 CAPTURE = "key string, archive string, offset long, length long"
 RECORD = "id string, url string, record_type string, payload_bytes long, payload_digest string, refers_to string, payload binary"
@@ -217,8 +218,13 @@ def read_captures(captures: DataFrame, payloads: bool = True) -> DataFrame:
     """The records at the places listed (columns of ``RECORD``); revisits have no payload of their own.
 
     Neighbouring records of an archive are read together, so reading all of them reads each file in order.
+    Tasks are cut by the bytes of the records, as the places themselves are small.
     """
-    ship_package(captures.sparkSession)
+    spark = captures.sparkSession
+    ship_package(spark)
+    places = stored(captures.select("archive", "offset", "length"), "places")
+    total = places.agg(F.sum("length")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, -(-total // TASK_BYTES))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -228,7 +234,7 @@ def read_captures(captures: DataFrame, payloads: bool = True) -> DataFrame:
                 yield pd.DataFrame([r if payloads else (*r[:-1], None) for r in records], columns=[f.split()[0] for f in RECORD.split(", ")])
 
     order = ["archive", "offset"]
-    return captures.select(*order, "length").repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(read, RECORD)
+    return places.repartitionByRange(tasks, *order).sortWithinPartitions(*order).mapInPandas(read, RECORD)
 
 
 def joined_ranges(batch: pd.DataFrame) -> Iterator[tuple[str, int, list[tuple[int, int]]]]:
