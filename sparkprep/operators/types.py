@@ -22,8 +22,11 @@ DECIMAL_PATTERN = r"^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:i
 BOOLEAN_PATTERN = r"^\s*(?i:true|false)\s*$"
 
 
-def infer_types(df: DataFrame, cols: Sequence[str] | None = None) -> dict[str, str]:
-    """``{column: type}`` for text columns, from one aggregate of pattern misses."""
+def infer_types(df: DataFrame, cols: Sequence[str] | None = None, wide_integers: str = "string") -> dict[str, str]:
+    """``{column: type}`` for text columns, from one aggregate of pattern misses.
+
+    ``wide_integers`` is the type of whole numbers that don't fit 64 bits: text, or double to calculate with.
+    """
     cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"] if cols is None else list(cols)
     aggs = []
     for j, c in enumerate(cols):
@@ -43,7 +46,7 @@ def infer_types(df: DataFrame, cols: Sequence[str] | None = None) -> dict[str, s
         if row[f"n{j}"] == 0:
             out[c] = "string"
         elif row[f"i{j}"] == 0:
-            out[c] = "bigint" if row[f"o{j}"] == 0 else "string"
+            out[c] = "bigint" if row[f"o{j}"] == 0 else wide_integers
         elif row[f"d{j}"] == 0:
             out[c] = "double"
         elif row[f"b{j}"] == 0:
@@ -69,5 +72,5 @@ def apply_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
     return df.withColumns(casts) if casts else df
 
 
-def typed(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    return apply_types(df, infer_types(df, cols))
+def typed(df: DataFrame, cols: Sequence[str] | None = None, wide_integers: str = "string") -> DataFrame:
+    return apply_types(df, infer_types(df, cols, wide_integers))
