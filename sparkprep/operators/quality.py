@@ -22,7 +22,7 @@ copies collapses map-side) joined back to the rows; the join is skew-split by AQ
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -160,11 +160,13 @@ def cell_issue_structs(
     miss_thr: float = 0.5,
     rules: Sequence[int] = (2, 3, 4, 5, 6, 7, 8),
     meta: list | None = None,
+    written: Mapping[str, str] | None = None,
 ) -> list[tuple[Column, Column]]:
     """One ``(condition, issue struct)`` pair per (rule, column) for rules 2 to 8.
 
     Rules 3, 4, 6, 7 and 8 need no statistics (``st`` may be ``None`` for them).
     ``meta``, when given, receives ``(col, cause, rule_order)`` for each pair, in order.
+    ``written`` names the column that holds a numeric column's cells as text, to report them as they stand.
     """
     rules = set(rules)
     numeric_set = set(numeric)
@@ -190,7 +192,7 @@ def cell_issue_structs(
             add(is_missing(df, c), 2, c, positions[c], cause, F.lit(None), sugg, text)
     for c in [c for c in ordered_cols if c in numeric_set]:
         v = stats.present(df, c)
-        raw = q(c)
+        raw = q((written or {}).get(c, c))
         if 3 in rules and isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
             add(F.abs(v) == F.lit(float("inf")), 3, c, positions[c], CAUSES[3], raw, F.lit(None), ADVICE[3])
         if 4 in rules:
@@ -240,16 +242,27 @@ def explode_issues(df: DataFrame, id_col: str, rules: list[tuple[Column, Column]
         return df.sparkSession.createDataFrame([], ISSUE_SCHEMA)
     empty = F.array().cast(T.ArrayType(ISSUE_STRUCT))
     parts = [F.when(F.coalesce(cond, F.lit(False)), F.array(issue)).otherwise(empty) for cond, issue in rules]
-    issues = df.select(q(id_col).cast("long").alias("row_id"), F.explode(F.concat(*parts)).alias("i"))
+    issues = df.select(row_key(df, id_col), F.explode(F.concat(*parts)).alias("i"))
     return issues.select("row_id", "i.col", "i.col_pos", "i.rule_order", "i.cause", "i.value", "i.sugg_val", "i.sugg_text")
 
 
-def duplicate_issues(df: DataFrame, id_col: str) -> DataFrame:
-    """Rule 1: every row equal to a lower-id row in all other columns (null equals null)."""
-    keys = [c for c in df.columns if c != id_col]
-    flagged = flag_repeats(df, id_col, keys)
+def row_key(df: DataFrame, id_col: str) -> Column:
+    """The id of a row in the issue table: a whole number, or a struct of the columns that place the row."""
+    is_struct = isinstance(df.schema[id_col].dataType, T.StructType)
+    return (q(id_col) if is_struct else q(id_col).cast("long")).alias("row_id")
+
+
+def duplicate_issues(df: DataFrame, id_col: str, keys: Sequence[str] | None = None) -> DataFrame:
+    """Rule 1: every row equal to a lower-id row in all other columns (null equals null).
+
+    Rows are told apart by a hash first; only those whose hash repeats are compared in full.
+    """
+    keys = [c for c in df.columns if c != id_col] if keys is None else list(keys)
+    hashed = df.withColumn("__hash", F.xxhash64(*[q(c) for c in keys]))
+    again = hashed.groupBy("__hash").agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select("__hash")
+    flagged = flag_repeats(hashed.join(again, "__hash", "left_semi"), id_col, keys)
     return flagged.where("__repeat").select(
-        q(id_col).cast("long").alias("row_id"),
+        row_key(df, id_col),
         F.lit(ROW_COL).alias("col"),
         F.lit(-1).cast("int").alias("col_pos"),
         F.lit(1).cast("int").alias("rule_order"),
@@ -268,22 +281,25 @@ def scan_issues(
     miss_thr: float = 0.5,
     iqr_k: float = 1.5,
     stats_out: list | None = None,
+    written: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """All eight rules as one issue table keyed by ``(row_id, col, rule_order)``.
 
     ``numeric`` defaults to the numeric columns and ``strings`` to the text columns;
-    ``id_col`` is outside every rule. ``col_pos`` is the column's position in ``df``.
+    ``id_col`` (a number, or a struct that places the row) is outside every rule, and so are
+    the columns that hold numeric cells as ``written``. ``col_pos`` is the column's position in ``df``.
     """
-    columns = [c for c in df.columns if c != id_col]
+    outside = {id_col, *(written or {}).values()}
+    columns = [c for c in df.columns if c not in outside]
     numeric = columns_of_kind(df, "numeric", exclude=[id_col]) if numeric is None else list(numeric)
     strings = columns_of_kind(df, "string", exclude=[id_col]) if strings is None else list(strings)
-    positions = {c: i for i, c in enumerate(df.columns) if c != id_col}
+    positions = {c: i for i, c in enumerate(df.columns) if c not in outside}
     st = scan_statistics(df, columns, numeric, iqr_k)
     if stats_out is not None:
         stats_out.append(st)
     prepared = with_rule_inputs(df, strings, positions)
-    cells = explode_issues(prepared, id_col, cell_issue_structs(prepared, numeric, strings, positions, st, miss_thr))
-    return duplicate_issues(df, id_col).unionByName(cells)
+    cells = explode_issues(prepared, id_col, cell_issue_structs(prepared, numeric, strings, positions, st, miss_thr, written=written))
+    return duplicate_issues(df, id_col, columns).unionByName(cells)
 
 
 def count_issues(

@@ -86,7 +86,7 @@ def describe_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFr
 
     Names that begin with ``_`` or ``.`` are left out: writers leave such files beside their tables.
     """
-    listed = list_files(spark, path, [pattern]).where(~F.col("path").rlike("/[_.][^/]*$"))
+    listed = list_files(spark, path, [pattern]).where(~F.col("path").rlike("/[_.][^/]*$")).select("path", "length")
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -31,10 +31,13 @@ def test_read_folder_and_media(spark):
         fh.write(b"\x89PNG\r\n\x1a\n")
     with open(f"{folder}/c.WAV", "wb") as fh:
         fh.write(b"RIFF0000WAVE")
+    for name in ("day/d e.wav", "day/f.png.part", "day/.g.png"):
+        open(f"{folder}/{name}", "wb").close()
     rows = file_jobs.read_delimited_folder(spark, folder, "*.csv").collect()
     assert sorted((os.path.basename(r.path), r.line_no, r.account, r.checking) for r in rows) == [("a.csv", 1, "AC-1", "1.5"), ("a.csv", 2, "AC-2", None)]
-    media = {os.path.basename(r.path): r.kind for r in landing.read_media(spark, folder).collect()}
-    assert media == {"b.png": "image", "c.WAV": "audio"}
+    media = {r.path: (r.kind, r.length, bytes(r.content)) for r in landing.read_media(spark, folder).collect()}
+    assert media == {"/day/b.png": ("image", 8, b"\x89PNG\r\n\x1a\n"), "/day/d e.wav": ("audio", 0, b""), "/day/.g.png": ("image", 0, b"")}
+    assert [r.path for r in landing.read_media(spark, folder, ["*.WAV"]).collect()] == ["/c.WAV"]
 
 
 def test_head(spark):
