@@ -1,8 +1,8 @@
 """Feature preparation: encodings, exact seeded splits, vectors and image tensors.
 
 Category and label tables are computed with distributed ``distinct`` and ranked with
-the gapless row-id operator; only after a size check are they collected to build the
-encoding expressions. Splits and shuffles rank rows by a seeded hash of their key, so
+the gapless row-id operator; rows find the positions of their categories by joins, so there
+may be any number of them. Splits and shuffles rank rows by a seeded hash of their key, so
 membership does not depend on partitioning, and cut ranks at exact sizes.
 """
 
@@ -21,10 +21,6 @@ from sparkprep.operators.columns import q
 from sparkprep.operators.ordered import with_row_id
 from sparkprep.session import ship_package
 
-# Largest number of categories (over all encoded columns) turned into indicator columns.
-MAX_CATEGORIES = 100_000
-
-
 def seeded_hash(seed: int, *keys: Column) -> Column:
     """A 64-bit hash of the seed and keys: the same on every run and partitioning."""
     return F.xxhash64(F.lit(seed), *keys)
@@ -42,31 +38,37 @@ def category_table(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
-def collect_categories(categories: DataFrame) -> list[tuple[str, str | None]]:
-    """The category list in feature order, after checking it is small enough to collect."""
-    n = categories.limit(MAX_CATEGORIES + 1).count()
-    if n > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} categories; encode with a sparse indexer instead")
-    rows = categories.orderBy("col_pos", "cat_pos").collect()
-    return [(r["column"], r["category"]) for r in rows]
-
-
-def feature_name(column: str, category: str | None) -> str:
-    return f"{column}_{'nan' if category is None else category}"
+def with_positions(df: DataFrame, categories: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Adds ``__at0``, ``__at1``, ...: each column's category as its position in the category table, null if not in it.
 
-
-def one_hot_long(df: DataFrame, key: str, cats: list[tuple[str, str | None]]) -> DataFrame:
-    """One row per row and feature with 1.0 where the row holds that category, else 0.0."""
-    entries = [
-        F.struct(F.lit(feature_name(c, v)).alias("feature"), q(c).cast("string").eqNullSafe(F.lit(v)).cast("float").alias("value"))
-        for c, v in cats
-    ]
-    return df.select(q(key), F.inline(F.array(*entries)))
-
-
-def one_hot_vector(cats: list[tuple[str, str | None]]) -> Column:
-    """Dense float indicators in category order, as one array column."""
-    return F.array(*[q(c).cast("string").eqNullSafe(F.lit(v)).cast("float") for c, v in cats])
+    ``categories`` is best a stored table: Spark then ships it to the rows while it is small.
+    """
+    for j, c in enumerate(cols):
+        table = categories.where(F.col("column") == c).select(F.col("category").alias("__category"), F.col("cat_pos").alias(f"__at{j}"))
+        df = df.join(table, q(c).cast("string").eqNullSafe(F.col("__category")), "left").drop("__category")
+    return df
+
+
+def one_hot_vector(categories: DataFrame, cols: Sequence[str]) -> Column:
+    """Dense float indicators in category order from the positions of ``with_positions``; an unknown category has none."""
+    sizes = {r["column"]: r["n"] for r in categories.groupBy("column").agg(F.count(F.lit(1)).cast("int").alias("n")).collect()}
+    zeros = lambda n: F.array_repeat(F.lit(0.0).cast("float"), n)
+    blocks = []
+    for j, c in enumerate(cols):
+        at, n = F.col(f"__at{j}"), sizes.get(c, 0)
+        held = F.concat(zeros(at), F.array(F.lit(1.0).cast("float")), zeros(F.lit(n) - at - 1))
+        blocks.append(F.when(at.isNotNull(), held).otherwise(zeros(F.lit(n))))
+    return F.concat(*blocks)
+
+
+def one_hot_long(df: DataFrame, key: str, categories: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row per row and feature ``<column>_<category>``: 1.0 where the row holds that category, else 0.0."""
+    name = F.concat("column", F.lit("_"), F.coalesce("category", F.lit("nan")))
+    names = categories.select(name.alias("feature"), F.col("col_pos").alias("__col"), F.col("cat_pos").alias("__cat"))
+    placed = with_positions(df.select(q(key), *[q(c) for c in cols]), categories, cols)
+    held = F.array(*[F.struct(F.lit(j).alias("__col"), F.col(f"__at{j}").alias("__at")) for j in range(len(cols))])
+    rows = placed.select(q(key), F.inline(held))
+    return rows.join(names, "__col").select(q(key), "feature", (F.col("__at") == F.col("__cat")).cast("float").alias("value"))
 
 
 def label_table(df: DataFrame, col: str) -> DataFrame:

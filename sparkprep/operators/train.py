@@ -17,11 +17,14 @@ import os
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkprep.operators.columns import q
 from sparkprep.session import work_dir
 
 
@@ -57,6 +60,29 @@ def score_logistic(model: LogisticRegressionModel, df: DataFrame, features: str)
     return scored.withColumn("predicted", F.col("__pred").cast("int")).withColumn("probs", vector_to_array(F.col("__prob"))).drop("__vec", "__pred", "__prob", "__raw")
 
 
+def fit_sparse_logistic(rows: DataFrame, positions: Sequence[str], label: str, reg: float = 1e-4) -> PipelineModel:
+    """Logistic regression on categories given by their positions, one column per encoded column.
+
+    Each row becomes a sparse vector with one entry per column, so a column may have any number of
+    categories. The model holds the encoder and the classifier and scores columns of the same names.
+    """
+    work_dir(rows.sparkSession)
+    data = rows.select(*positions, F.col(label).cast("double").alias("__label")).checkpoint()
+    hot = [f"{c}_hot" for c in positions]
+    stages = [
+        OneHotEncoder(inputCols=list(positions), outputCols=hot, dropLast=False),
+        VectorAssembler(inputCols=hot, outputCol="__features"),
+        LogisticRegression(featuresCol="__features", labelCol="__label", probabilityCol="__prob", predictionCol="__pred", rawPredictionCol="__raw", regParam=reg, family="binomial"),
+    ]
+    return Pipeline(stages=stages).fit(data.coalesce(max(1, min(data.rdd.getNumPartitions(), math.ceil(data.count() / ROWS_PER_PARTITION)))))
+
+
+def score_sparse_logistic(model: PipelineModel, rows: DataFrame, made: str = "prob") -> DataFrame:
+    """Adds the probability of label 1."""
+    kept = rows.columns
+    return model.transform(rows).select(*[q(c) for c in kept], F.get(vector_to_array("__prob"), F.lit(1)).alias(made))
+
+
 def held_out_accuracy(scored: DataFrame, label: str = "label", pred: str = "predicted") -> DataFrame:
     """Correct, total and ratio over rows that have a label."""
     lab = scored.where(F.col(label).isNotNull())

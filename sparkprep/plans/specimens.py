@@ -20,8 +20,8 @@ def specimens(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-form indicators of the ten nominal columns (categories over the whole table)."""
     s = specimens(spark, data_dir)
-    cats = features.collect_categories(features.category_table(s, NOMINAL))
-    return features.one_hot_long(s, "specimen_id", cats)
+    categories = stored_table(features.category_table(s, NOMINAL), new_output_dir(spark, "categories"))
+    return features.one_hot_long(s, "specimen_id", categories, NOMINAL)
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +49,18 @@ def classed_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
     return specimens(spark, data_dir).where(F.col("class").isNotNull()).withColumn("class", F.lower(F.trim(F.col("class"))))
 
 
+def stored_table(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def encode_stored(rows: DataFrame, encoder: str) -> DataFrame:
     """Feature vectors and labels of raw rows, by the category and label tables stored under ``encoder``."""
-    cats = features.collect_categories(rows.sparkSession.read.parquet(f"{encoder}/categories"))
+    categories = rows.sparkSession.read.parquet(f"{encoder}/categories")
     labels = rows.sparkSession.read.parquet(f"{encoder}/labels").select(F.col("label_value").alias("class"), F.col("label_id").cast("float").alias("label"))
-    encoded = rows.select("specimen_id", "class", features.one_hot_vector(cats).alias("features"))
-    return encoded.join(labels, "class", "left").select("specimen_id", "features", "label")
+    encoded = features.with_positions(rows.select("specimen_id", "class", *NOMINAL), categories, NOMINAL)
+    vectors = encoded.select("specimen_id", "class", features.one_hot_vector(categories, NOMINAL).alias("features"))
+    return vectors.join(labels, "class", "left").select("specimen_id", "features", "label")
 
 
 def prepare_specimen_dataset(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprep.operators import metrics, train
+from sparkprep.operators import features, metrics, train
 from sparkprep.operators.features import channel_sums
 from sparkprep.plans import images as image_jobs
 from sparkprep.plans import specimens as specimen_jobs
@@ -54,6 +55,37 @@ def save_and_reload_model(spark: SparkSession, data_dir: str, out: str | None =
     return both.withColumn("identical", (F.col("predicted") == F.col("predicted_reloaded")) & (F.abs(F.col("prob_p") - F.col("prob_p_reloaded")) <= 1e-12))
 
 
+def score_new_specimens(spark: SparkSession, data_dir: str, out: str | None = None, cut_off: str = "2026-10-01 00:00:00") -> DataFrame:
+    """Fit on the specimens collected before the cut-off, then classify those collected since.
+
+    Categories, labels and model are stored under ``out``, and scoring uses nothing else. A
+    specimen with a value that no training row has is not scored; ``unseen`` names its columns.
+    """
+    out = out or new_output_dir(spark, "specimen-classifier")
+    before = F.col("collected_at") < F.lit(cut_off).cast("timestamp_ntz")
+    known = specimen_jobs.classed_specimens(spark, data_dir).where(before & F.col("class").isin("e", "p"))
+    features.category_table(known, specimen_jobs.NOMINAL).write.parquet(f"{out}/categories")
+    features.label_table(known, "class").write.parquet(f"{out}/labels")
+    positions = [f"__at{j}" for j in range(len(specimen_jobs.NOMINAL))]
+    placed = features.with_positions(known, spark.read.parquet(f"{out}/categories"), specimen_jobs.NOMINAL)
+    labelled = placed.join(spark.read.parquet(f"{out}/labels").withColumnRenamed("label_value", "class"), "class")
+    train.fit_sparse_logistic(labelled, positions, "label_id").write().save(f"{out}/model")
+    return classify_by_stored(specimen_jobs.specimens(spark, data_dir).where(~before), out)
+
+
+def classify_by_stored(rows: DataFrame, folder: str) -> DataFrame:
+    """Class, probability of 'p' and unseen columns of raw specimens, by the tables and model stored in a folder."""
+    spark, cols = rows.sparkSession, specimen_jobs.NOMINAL
+    placed = features.with_positions(rows.select("specimen_id", *cols), spark.read.parquet(f"{folder}/categories"), cols)
+    unseen = F.array_compact(F.array(*[F.when(F.col(f"__at{j}").isNull(), F.lit(c)) for j, c in enumerate(cols)]))
+    ready = placed.withColumn("unseen", unseen).fillna(0, [f"__at{j}" for j in range(len(cols))])
+    scored = train.score_sparse_logistic(PipelineModel.load(f"{folder}/model"), ready)
+    names = {r["label_id"]: r["label_value"] for r in spark.read.parquet(f"{folder}/labels").collect()}  # two classes
+    prob = F.when(F.size("unseen") == 0, F.col("prob"))
+    predicted = F.when(prob > 0.5, names.get(1)).when(prob.isNotNull(), names.get(0))
+    return scored.select("specimen_id", predicted.alias("predicted"), prob.alias("prob_p"), "unseen")
+
+
 # ------------------------------------------------------------------ images
 
 def _image_features(df: DataFrame) -> DataFrame:
@@ -76,8 +108,6 @@ def train_image_classifier(spark: SparkSession, data_dir: str, out: str | None =
     image; saves the model and writes the test accuracy (correct, total, ratio).
     """
     out = out or new_output_dir(spark, "image-model")
-    from sparkprep.operators import features
-
     imgs = features.image_to_tensor(image_jobs.images(spark, data_dir))
     imgs = imgs.withColumn("tensor", features.normalize_channels(F.col("tensor"), image_jobs.CHANNEL_MEAN, image_jobs.CHANNEL_STD, F.col("height") * F.col("width")))
     feats = _image_features(imgs).select("image_id", "split", "label", "features")

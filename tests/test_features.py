@@ -7,8 +7,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sparkprep.operators import batches, features
-from sparkprep.plans import images, specimens
+from sparkprep.operators import batches, features, train
+from sparkprep.plans import images, specimens, training
 
 
 def test_label_table_sorts_by_value(spark):
@@ -33,9 +33,9 @@ def test_split_does_not_depend_on_partitioning(spark):
 
 def test_one_hot_null_last(spark):
     df = spark.createDataFrame([(1, "b"), (2, None), (3, "a")], "id long, c string")
-    cats = features.collect_categories(features.category_table(df, ["c"]))
-    assert cats == [("c", "a"), ("c", "b"), ("c", None)]
-    rows = features.one_hot_long(df, "id", cats).where("value = 1.0").collect()
+    cats = features.category_table(df, ["c"])
+    assert [(r["column"], r["category"]) for r in cats.orderBy("cat_pos").collect()] == [("c", "a"), ("c", "b"), ("c", None)]
+    rows = features.one_hot_long(df, "id", cats, ["c"]).where("value = 1.0").collect()
     assert sorted((r.id, r.feature) for r in rows) == [(1, "c_b"), (2, "c_nan"), (3, "c_a")]
 
 
@@ -103,3 +103,29 @@ def test_specimen_dataset(spark, sf01):
     assert len(first.features) == width
     assert sum(first.features) == len(specimens.NOMINAL)
     assert set(r.label for r in data.select("label").distinct().collect()) == {0.0, 1.0}
+
+
+def test_categories_without_number_limit(spark):
+    """More categories than rows fit in one constant: positions, sparse model and dense vector agree."""
+    n = 120_000
+    df = spark.range(n).select(F.col("id"), F.format_string("c%06d", "id").alias("name"), F.when(F.col("id") % 2 == 0, "even").alias("side"), (F.col("id") % 2).alias("label"))
+    categories = features.category_table(df, ["name", "side"]).checkpoint()
+    placed = features.with_positions(df, categories, ["name", "side"])
+    assert placed.where("__at0 = id AND __at1 = id % 2").count() == n
+    model = train.fit_sparse_logistic(placed, ["__at0", "__at1"], "label")
+    assert train.score_sparse_logistic(model, placed).where("(prob > 0.5) = (label = 1)").count() == n
+    one = placed.where("id = 70001").select(features.one_hot_vector(categories, ["name", "side"]).alias("v")).first()["v"]
+    assert len(one) == n + 2 and [i for i, x in enumerate(one) if x] == [70001, n + 1]
+
+
+def test_new_specimens_with_unseen_values_are_named_not_scored(spark, tmp_path):
+    """Made-up specimens: the scent tells the class; later rows bring a new scent and a missing habitat."""
+    cols = specimens.NOMINAL
+    row = lambda i, kind, scent, month, habitat="woods": (i, kind, *["x" if c not in ("scent", "habitat") else scent if c == "scent" else habitat for c in cols], f"2026-{month:02d}-01 00:00:00")
+    rows = [row(i, " P" if i % 2 else "e", "foul" if i % 2 else "none", 1 + i % 9) for i in range(60)]
+    rows += [row(100, None, "foul", 10), row(101, "e", "none", 11), row(102, "e", "new", 12, None), row(103, None, "other", 3)]
+    df = spark.createDataFrame(rows, "specimen_id long, class string, " + ", ".join(f"{c} string" for c in cols) + ", at string")
+    df.withColumn("collected_at", F.col("at").cast("timestamp_ntz")).drop("at").write.parquet(str(tmp_path / "specimens.parquet"))
+    got = {r.specimen_id: r for r in training.score_new_specimens(spark, str(tmp_path), str(tmp_path / "out")).collect()}
+    assert {i: (r.predicted, r.unseen) for i, r in got.items()} == {100: ("p", []), 101: ("e", []), 102: (None, ["scent", "habitat"])}
+    assert got[100].prob_p > 0.5 > got[101].prob_p and got[102].prob_p is None
