@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprep.operators import language
+from sparkprep.operators import generate, language
 from sparkprep.sources.tables import read_table
 
 
@@ -28,3 +28,9 @@ def fill_masked_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-matching sentence of each question's context, with its place and score."""
     return language.best_sentences(prompts_of(spark, data_dir, "question-answering"), "prompt_id", "question", "context")
+
+
+def continue_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three continuations of each text-generation prompt within its length limit, 50 tokens unless it names another."""
+    followers = language.follower_counts(corpus_sentences(spark, data_dir), "sentence")
+    return generate.continue_texts(prompts_of(spark, data_dir, "text-generation"), "prompt_id", "text", F.coalesce("max_length", F.lit(50)), followers)
