@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprep.operators import generate, language
+from sparkprep.operators import generate, language, nearest
+from sparkprep.operators.features import well_formed
+from sparkprep.session import new_output_dir
+from sparkprep.sources.png import decode_pngs, mean_colour
 from sparkprep.sources.tables import read_table
 
 
@@ -34,3 +37,23 @@ def continue_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three continuations of each text-generation prompt within its length limit, 50 tokens unless it names another."""
     followers = language.follower_counts(corpus_sentences(spark, data_dir), "sentence")
     return generate.continue_texts(prompts_of(spark, data_dir, "text-generation"), "prompt_id", "text", F.coalesce("max_length", F.lit(50)), followers)
+
+
+def classify_prompted_images(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Name the class of each image file that an image-classification prompt points to, or say why it has none.
+
+    The classifier knows the mean colour of each class over the complete training images; it is
+    stored under ``out`` and read from there. Each file is decoded once, however many prompts name it.
+    """
+    out = out or new_output_dir(spark, "colour-classifier")
+    images = read_table(spark, data_dir, "images").where((F.col("split") == "train") & F.col("label").isNotNull() & well_formed())
+    nearest.fit_class_means(images.select("label", mean_colour("pixels").alias("colour")), "colour", "label", 3).write.parquet(f"{out}/model")
+
+    asked = prompts_of(spark, data_dir, "image-classification").select("prompt_id", F.col("text").alias("path"))
+    files = read_table(spark, data_dir, "media_files").join(asked.select("path").distinct(), "path", "left_semi")
+    colours = decode_pngs(files.select("path", "content")).select("path", mean_colour("pixels").alias("colour"))
+    classed = nearest.nearest_class(colours.where(F.col("colour").isNotNull()), "path", "colour", spark.read.parquet(f"{out}/model"))
+    names = read_table(spark, data_dir, "class_names").where(F.col("dataset") == "images").select(F.col("label_id").alias("label"), "label_name").dropDuplicates(["label"])
+    known = files.select("path", F.lit(True).alias("found")).join(classed, "path", "left").join(names, "label", "left")
+    error = F.when(F.col("found").isNull(), "missing").when(F.col("label").isNull(), "unreadable")
+    return asked.join(known, "path", "left").select("prompt_id", "label_name", "score", error.alias("error"))
