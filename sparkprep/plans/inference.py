@@ -9,15 +9,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkprep.functions.arrays import softmax
-from sparkprep.operators import language, scoring, tokens
+from sparkprep.operators import language, scoring, tokens, word_vectors
 from sparkprep.plans import text as text_jobs
-from sparkprep.plans.prompts import corpus_sentences
+from sparkprep.plans.prompts import corpus_sentences, corpus_word_vectors
 from sparkprep.sources.tables import read_table
 
 # The task names a prompt may ask for.
@@ -83,34 +82,20 @@ def _task(col="task"):
     return F.lower(F.trim(F.col(col)))
 
 
-class SimilarityModel:
-    """Scores a (text ids, label ids) pair by the cosine of their mean embeddings."""
-
-    def __init__(self):
-        self.base = scoring.HashedLinearModel(n_labels=1, seed=3)
-
-    def __call__(self, text_ids: list, label_ids: list) -> list:
-        out = []
-        for a, b in zip(text_ids, label_ids):
-            ha, hb = self.base.hidden(a), self.base.hidden(b)
-            va = ha.mean(axis=0) if len(ha) else np.zeros(ha.shape[1])
-            vb = hb.mean(axis=0) if len(hb) else np.zeros(hb.shape[1])
-            den = float(np.linalg.norm(va) * np.linalg.norm(vb)) or 1.0
-            out.append(float(va @ vb) / den)
-        return out
-
-
 def zero_shot_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zero-shot prompts: each candidate label scored, normalised per prompt and ranked."""
+    """Zero-shot prompts: candidate labels ranked by how close their words are to the text's in the corpus.
+
+    Text and label are the means of their words' vectors; a label without a known word is at right angles to all.
+    """
     p = read_table(spark, data_dir, "prompts").where(
         (_task() == "zero-shot-classification") & F.col("text").isNotNull() & (F.size("candidate_labels") > 0)
     )
-    pairs = p.select("prompt_id", "text", F.posexplode("candidate_labels").alias("candidate_pos", "label"))
-    lookup = tokens.VocabLookup(read_table(spark, data_dir, "vocab"))
-    with_ids = pairs.withColumn("text_ids", lookup.ids_of(tokens.tokenize(F.col("text")))).withColumn(
-        "label_ids", lookup.ids_of(tokens.tokenize(F.coalesce(F.col("label"), F.lit(""))))
-    )
-    scored = scoring.predict(with_ids, SimilarityModel, ["text_ids", "label_ids"], "double", out="raw")
+    vectors = corpus_word_vectors(spark, data_dir)
+    labels = p.select("prompt_id", F.posexplode("candidate_labels").alias("candidate_pos", "label"))
+    texts = word_vectors.mean_vectors(p, ["prompt_id"], "text", vectors, "text_vector")
+    named = word_vectors.mean_vectors(labels, ["prompt_id", "candidate_pos"], "label", vectors, "label_vector")
+    met = labels.join(named, ["prompt_id", "candidate_pos"], "left").join(texts, "prompt_id", "left")
+    scored = met.withColumn("raw", word_vectors.cosine(F.col("text_vector"), F.col("label_vector")))
     return scoring.normalise_and_rank(scored, ["prompt_id"], "raw").select("prompt_id", "rank", "label", "score")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprep.operators import generate, language, nearest
+from sparkprep.operators import generate, language, nearest, word_vectors
 from sparkprep.operators.features import well_formed
 from sparkprep.session import new_output_dir
 from sparkprep.sources.png import decode_pngs, mean_colour
@@ -57,3 +57,15 @@ def classify_prompted_images(spark: SparkSession, data_dir: str, out: str | None
     known = files.select("path", F.lit(True).alias("found")).join(classed, "path", "left").join(names, "label", "left")
     error = F.when(F.col("found").isNull(), "missing").when(F.col("label").isNull(), "unreadable")
     return asked.join(known, "path", "left").select("prompt_id", "label_name", "score", error.alias("error"))
+
+
+def corpus_word_vectors(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Word vectors learned from the sentence corpus, stored under ``out`` for reuse."""
+    out = out or new_output_dir(spark, "corpus-word-vectors")
+    word_vectors.learn_word_vectors(corpus_sentences(spark, data_dir), "sentence").write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def extract_text_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """One vector per token of each feature-extraction prompt."""
+    return word_vectors.vectors_of_texts(prompts_of(spark, data_dir, "feature-extraction"), "prompt_id", "text", corpus_word_vectors(spark, data_dir, out))
