@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprep.operators import generate, language, nearest, word_vectors
+from sparkprep.operators import generate, language, nearest, subwords, word_vectors
 from sparkprep.operators.features import well_formed
-from sparkprep.session import new_output_dir
+from sparkprep.operators.tokens import tokenize
+from sparkprep.session import new_output_dir, work_dir
 from sparkprep.sources.png import decode_pngs, mean_colour
 from sparkprep.sources.tables import read_table
 
@@ -69,3 +70,13 @@ def corpus_word_vectors(spark: SparkSession, data_dir: str, out: str | None = No
 def extract_text_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """One vector per token of each feature-extraction prompt."""
     return word_vectors.vectors_of_texts(prompts_of(spark, data_dir, "feature-extraction"), "prompt_id", "text", corpus_word_vectors(spark, data_dir, out))
+
+
+def tokenize_subwords(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every prompt text in pieces of a vocabulary learned from the sentence corpus, which is stored under ``out``."""
+    work_dir(spark)
+    out = out or new_output_dir(spark, "subwords")
+    pieces = subwords.learn_pieces(corpus_sentences(spark, data_dir), "sentence")
+    spark.createDataFrame([(n, p) for n, p in enumerate(pieces)], "piece_id int, piece string").write.parquet(f"{out}/vocabulary")
+    texts = read_table(spark, data_dir, "prompts").where(F.col("text").isNotNull())
+    return texts.select("prompt_id", subwords.pieces_of(tokenize(F.col("text")), pieces).alias("pieces"))
