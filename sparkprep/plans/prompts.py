@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprep.operators import generate, language, nearest, subwords, word_vectors
+from sparkprep.operators import generate, language, nearest, subwords, summaries, word_vectors
 from sparkprep.operators.features import well_formed
 from sparkprep.operators.tokens import tokenize
 from sparkprep.session import new_output_dir, work_dir
@@ -80,3 +80,8 @@ def tokenize_subwords(spark: SparkSession, data_dir: str, out: str | None = None
     spark.createDataFrame([(n, p) for n, p in enumerate(pieces)], "piece_id int, piece string").write.parquet(f"{out}/vocabulary")
     texts = read_table(spark, data_dir, "prompts").where(F.col("text").isNotNull())
     return texts.select("prompt_id", subwords.pieces_of(tokenize(F.col("text")), pieces).alias("pieces"))
+
+
+def summarize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document in at most 100 tokens of its most central sentences."""
+    return summaries.summarize(read_table(spark, data_dir, "documents"), "doc_id", "text")
