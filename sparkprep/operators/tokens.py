@@ -4,17 +4,15 @@ A token is, left to right: the literal ``[MASK]``; else a maximal run of Unicode
 letters or digits, lower-cased; else one non-whitespace character. That rule is one
 regular expression, so tokenising needs no Python worker.
 
-Vocabulary lookups use hash buckets built once from the vocabulary table and
-shipped to every task as a constant, after checking the vocabulary's size. Larger vocabularies
-fall back to exploding the tokens and joining, which shuffles instead.
+Vocabulary lookups join the tokens with the vocabulary table, whatever its size: Spark ships
+a small table to the tokens and shuffles both sides of a large one.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkprep.functions.arrays import pad_right
 
@@ -24,84 +22,37 @@ TOKEN_PATTERN = r"(?U)\[MASK\]|[\p{L}\p{N}]+|\S"
 
 PAD_ID, UNK_ID, CLS_ID, SEP_ID, MASK_ID = 0, 1, 2, 3, 4
 
-# Largest vocabulary shipped to tasks as constant lookup buckets.
-MAP_VOCAB_LIMIT = 500_000
-
 
 def tokenize(text: Column) -> Column:
     raw = F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), F.lit(0))
     return F.when(text.isNotNull(), F.transform(raw, lambda t: F.when(t == MASK, t).otherwise(F.lower(t))))
 
 
-class VocabLookup:
-    """The vocabulary as constant columns: hash buckets (token -> id) and an id-indexed
-    token array (id -> token), built once on the Spark driver after a size check.
+def look_up(df: DataFrame, key: str, arrays: dict[str, Column], table: DataFrame, default: int | str | None = None) -> DataFrame:
+    """Adds ``{name: array}`` with every entry replaced by its value in ``table`` (columns entry, value), or by ``default``.
 
-    Spark looks keys up in a map column by scanning every key, so a map would cost one
-    comparison per vocabulary entry and token. Buckets keyed by ``hash(token)`` make a
-    lookup one array access plus a filter over a handful of entries. The tables enter
-    the plan as literals (JSON parsed once by constant folding), so no join is needed.
+    Order is kept; a null array becomes an empty one. ``key`` is unique.
     """
-
-    def __init__(self, vocab: DataFrame):
-        n = vocab.limit(MAP_VOCAB_LIMIT + 1).count()
-        if n > MAP_VOCAB_LIMIT:
-            raise ValueError(f"vocabulary larger than {MAP_VOCAB_LIMIT} entries; use ids_by_join")
-        self.n_buckets = max(1, 2 * n)
-        rows = vocab.select(
-            F.col("token"), F.col("token_id").cast("int").alias("id"), F.pmod(F.hash(F.col("token")), F.lit(self.n_buckets)).alias("b")
-        ).collect()
-        buckets: list[list[dict]] = [[] for _ in range(self.n_buckets)]
-        top = max((r["id"] for r in rows), default=-1)
-        by_id: list[str | None] = [None] * (top + 1)
-        for r in rows:
-            buckets[r["b"]].append({"token": r["token"], "id": r["id"]})
-            if r["id"] >= 0:
-                by_id[r["id"]] = r["token"]
-        self.buckets = F.from_json(F.lit(json.dumps(buckets)), "array<array<struct<token:string,id:int>>>")
-        self.by_id = F.from_json(F.lit(json.dumps(by_id)), "array<string>")
-
-    def ids_of(self, tokens: Column, unk_id: int = UNK_ID) -> Column:
-        """Token strings to ids; unknown tokens get ``unk_id``."""
-
-        def lookup(t):
-            bucket = F.element_at(self.buckets, F.pmod(F.hash(t), F.lit(self.n_buckets)) + 1)
-            hit = F.filter(bucket, lambda e: e["token"] == t)
-            return F.coalesce(F.get(hit, 0)["id"], F.lit(unk_id))
-
-        return F.transform(tokens, lookup)
-
-    def tokens_of(self, ids: Column) -> Column:
-        return F.transform(ids, lambda i: F.get(self.by_id, i))
-
-
-def ids_by_join(df: DataFrame, key: str, tokens: str, vocab: DataFrame, out: str = "ids", unk_id: int = UNK_ID) -> DataFrame:
-    """The same lookup for vocabularies too large to broadcast: explode, join, regroup in order."""
-    exploded = df.select(key, F.posexplode(tokens).alias("__pos", "token"))
-    joined = exploded.join(vocab.select("token", F.col("token_id").cast("int")), "token", "left")
-    regrouped = joined.groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct("__pos", F.coalesce("token_id", F.lit(unk_id)).alias("id")))).alias("__pairs")
-    )
-    ids = regrouped.select(key, F.transform("__pairs", lambda p: p["id"]).alias(out))
-    return df.join(ids, key, "left").withColumn(out, F.coalesce(F.col(out), F.when(F.col(tokens).isNotNull(), F.array().cast("array<int>"))))
+    lists = F.array(*[F.struct(F.lit(j).alias("list"), array.alias("entries")) for j, array in enumerate(arrays.values())])
+    entries = df.select(key, F.inline(lists)).select(key, "list", F.posexplode("entries").alias("place", "entry"))
+    found = entries.join(table.select("entry", "value"), "entry", "left").withColumn("value", F.coalesce("value", F.lit(default)))
+    ordered = [F.array_sort(F.collect_list(F.when(F.col("list") == j, F.struct("place", "value")))) for j in range(len(arrays))]
+    regrouped = found.groupBy(key).agg(*[values.alias(f"__list{j}") for j, values in enumerate(ordered)])
+    empty = F.array().cast(T.ArrayType(table.schema["value"].dataType))
+    made = {name: F.coalesce(F.col(f"__list{j}.value"), empty) for j, name in enumerate(arrays)}
+    return df.join(regrouped, key, "left").withColumns(made).drop(*[f"__list{j}" for j in range(len(arrays))])
 
 
 def attach_ids(df: DataFrame, key: str, texts: dict[str, str], vocab: DataFrame) -> DataFrame:
-    """Add an id array for each ``{text column: output column}``, choosing the lookup.
+    """Adds an array of token ids for each ``{text column: output column}``; unknown tokens get the unknown id."""
+    table = vocab.select(F.col("token").alias("entry"), F.col("token_id").cast("int").alias("value"))
+    return look_up(df, key, {out: tokenize(F.col(text)) for text, out in texts.items()}, table, UNK_ID)
 
-    A vocabulary within ``MAP_VOCAB_LIMIT`` entries is shipped as constant buckets (no
-    shuffle); a larger one is joined to the exploded tokens (``ids_by_join``), which
-    needs ``key`` to be unique.
-    """
-    small = vocab.limit(MAP_VOCAB_LIMIT + 1).count() <= MAP_VOCAB_LIMIT
-    if small:
-        lookup = VocabLookup(vocab)
-        return df.withColumns({out: lookup.ids_of(tokenize(F.col(src))) for src, out in texts.items()})
-    out_df = df
-    for src, out in texts.items():
-        out_df = out_df.withColumn(f"__tok_{out}", tokenize(F.col(src)))
-        out_df = ids_by_join(out_df, key, f"__tok_{out}", vocab, out=out).drop(f"__tok_{out}")
-    return out_df
+
+def attach_tokens(df: DataFrame, key: str, ids: str, out: str, vocab: DataFrame) -> DataFrame:
+    """Adds the tokens of an array of ids; an id that the vocabulary lacks gives null."""
+    table = vocab.select(F.col("token_id").cast("int").alias("entry"), F.col("token").alias("value"))
+    return look_up(df, key, {out: F.col(ids)}, table)
 
 
 def special_wrap(ids: Column) -> Column:

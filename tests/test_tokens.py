@@ -78,12 +78,10 @@ def test_pair_encoding_layout(spark, sf001):
     assert r.attention_mask == [1] * len(r.input_ids)
 
 
-def test_join_lookup_equals_constant_lookup(spark, sf001):
-    vocab = spark.read.parquet(f"{sf001}/vocab.parquet")
-    prompts = spark.read.parquet(f"{sf001}/prompts.parquet").where(F.col("text").isNotNull()).select("prompt_id", "text")
-    lookup = tokens.VocabLookup(vocab)
-    by_constant = prompts.withColumn("ids", lookup.ids_of(tokens.tokenize(F.col("text"))))
-    by_join = tokens.ids_by_join(prompts.withColumn("tok", tokens.tokenize(F.col("text"))), "prompt_id", "tok", vocab)
-    a = {r.prompt_id: r.ids for r in by_constant.collect()}
-    b = {r.prompt_id: r.ids for r in by_join.collect()}
-    assert a == b
+def test_vocabulary_of_any_size(spark):
+    """More words than any constant in a plan could hold; repeated, unknown and missing words, and an empty text."""
+    vocab = spark.range(5, 600_005).select(F.col("id").cast("int").alias("token_id"), F.format_string("w%d", "id").alias("token"))
+    df = spark.createDataFrame([(1, "w7 W600004 w7 new", "w5"), (2, "", None), (3, "w9", "x w6")], "k long, a string, b string")
+    got = tokens.attach_ids(df, "k", {"a": "ia", "b": "ib"}, vocab)
+    assert {r.k: (r.ia, r.ib) for r in got.collect()} == {1: ([7, 600004, 7, tokens.UNK_ID], [5]), 2: ([], []), 3: ([9], [tokens.UNK_ID, 6])}
+    assert {r.k: r.back for r in tokens.attach_tokens(got, "k", "ia", "back", vocab).collect()} == {1: ["w7", "w600004", "w7", None], 2: [], 3: ["w9"]}
