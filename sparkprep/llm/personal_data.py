@@ -1,14 +1,16 @@
 """Personal data in text: e-mail and IP addresses, card and phone numbers.
 
 Exact forms are found by patterns. A character tagger (bidirectional LSTM with CRF
-transitions), trained on labelled spans, adds data whose form is slightly different. Texts are
-read in overlapping windows; where windows overlap their tag scores are averaged, and one best
-path over each connected stretch settles the spans. Personal data of these kinds holds a digit
-or an at sign, so windows without either have none and need no network.
+transitions) adds data in forms that no pattern knows, such as spelled-out signs. It learns from
+labelled spans, from the same spans written in other ways, and from strings that only look alike.
+Texts are read in overlapping windows; where windows overlap their tag scores are averaged, and one
+best path over each connected stretch settles the spans. All these forms hold a digit, an at sign or
+a spelled-out sign, so windows without any have none and need no network.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
@@ -26,15 +28,19 @@ from sparkprep.session import ship_package
 KINDS = ["email", "ip", "card", "phone"]
 SPANS = "array<struct<kind: string, start: int, end: int, exact: boolean>>"
 WINDOW, STRIDE = 64, 32
-# Fewest digits of a span that the tagger may add.
-LEAST_DIGITS = {"email": 0, "ip": 4, "card": 16, "phone": 8}
+REWRITES = 3
+# Fewest and most digits of a span that the tagger may add.
+DIGITS = {"email": (0, 40), "ip": (4, 12), "card": (16, 19), "phone": (8, 15)}
 
 LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]*\Z")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-ANCHOR = re.compile(r"[0-9@]")
+SIGN = re.compile(r"[0-9@]")
+#: Digits, at signs, and both signs of an address as words.
+ANCHOR = re.compile(r"[0-9@]|\bdot\b|[(\[]at[)\]]|\bat [\w-]+\.\w")
+AT_SIGN = re.compile(r"@|\bat\b")
 
 
 def luhn(digits: str) -> bool:
@@ -59,7 +65,7 @@ def email_spans(text: str) -> Iterator[tuple[int, int]]:
 
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) in code points, by kind as listed, then start."""
-    if not ANCHOR.search(text):
+    if not SIGN.search(text):
         return []
     spans = [("email", a, b) for a, b in email_spans(text)]
     spans += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in m[0].split("."))]
@@ -72,7 +78,7 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def window_starts(text: str) -> np.ndarray:
-    """Starts of the windows, on a fixed grid, that hold a digit or an at sign."""
+    """Starts of the windows, on a fixed grid, that hold a digit, an at sign or a spelled-out sign."""
     anchors = np.fromiter((m.start() for m in ANCHOR.finditer(text)), np.int64)
     last = anchors // STRIDE
     return np.unique(np.concatenate([last, last[last > 0] - 1])) * STRIDE
@@ -125,8 +131,57 @@ def tagged_spans(tagger: CharTagger, texts: list[str]) -> list[list[tuple[str, i
 def acceptable(text: str, kind: str, start: int, end: int) -> bool:
     """Whether a tagged span has what its kind needs and doesn't cut a word or number in two."""
     part = text[start:end]
-    whole = not (start and text[start - 1].isalnum() and part[0].isalnum()) and not (end < len(text) and text[end].isalnum() and part[-1].isalnum())
-    return whole and sum(c.isdigit() for c in part) >= LEAST_DIGITS[kind] and (kind != "email" or "@" in part[1:-1])
+    digits = "".join(c for c in part if c in "0123456789")
+    if start and text[start - 1].isalnum() and part[0].isalnum() or end < len(text) and text[end].isalnum() and part[-1].isalnum():
+        return False
+    if not DIGITS[kind][0] <= len(digits) <= DIGITS[kind][1]:
+        return False
+    if kind == "email":
+        return bool(AT_SIGN.search(part, 1, len(part) - 1)) and ("." in part or "dot" in part)
+    if kind == "ip":
+        numbers = re.findall("[0-9]+", part)
+        return len(numbers) == 4 and all(int(n) <= 255 for n in numbers)
+    return kind != "card" or luhn(digits)
+
+
+def other_form(kind: str, part: str, rng: random.Random) -> str:
+    """The same data written as no pattern expects it."""
+    if kind == "email":
+        name, _, host = part.partition("@")
+        at, dot = rng.choice([(" at ", " dot "), (" (at) ", " dot "), ("[at]", "[dot]"), (" at ", "."), (" (at) ", "."), (" @ ", ".")])
+        return name + at + host.replace(".", dot)
+    digits = "".join(c for c in part if c.isdigit())
+    if kind == "ip":
+        return rng.choice([" . ", "[.]", ". "]).join(part.split("."))
+    if kind == "card":
+        return rng.choice([".", "/", "  ", " - ", "_"]).join(digits[i:i + 4] for i in range(0, len(digits), 4))
+    return rng.choice(["", "00", "(0)"]) + rng.choice([" ", "-", "/", "."]).join([digits[:3], digits[3:6], digits[6:]])
+
+
+def look_alike(kind: str, rng: random.Random) -> str:
+    """A string of similar characters that is no personal data."""
+    number = lambda n: "".join(rng.choices("0123456789", k=n))
+    if kind == "email":
+        return rng.choice([f"@{number(2)}name", "at the dot", f"3 @ {number(2)}.50", "look at it. dot"])
+    if kind == "ip":
+        return rng.choice([f"{rng.randint(1, 20)}.{rng.randint(0, 30)}.{rng.randint(0, 9)}", f"{number(4)}.{number(2)}", f"v{number(1)}.{number(1)}"])
+    if kind == "card":
+        return rng.choice([number(rng.randint(20, 26)), number(rng.randint(9, 13)), f"{number(4)} {number(4)}"])
+    return rng.choice([f"20{number(2)}-0{rng.randint(1, 9)}-1{number(1)}", f"{number(1)},{number(3)},{number(3)}", number(rng.randint(4, 7)), f"{number(2)}:{number(2)}:{number(2)}"])
+
+
+def rewritten(text: str, spans: list[tuple[str, int, int]], rng: random.Random) -> tuple[str, np.ndarray]:
+    """A text whose spans are written in other forms or make way for look-alikes, and the tag of each character."""
+    parts, tags, at = [], [], 0
+    for kind, start, end in sorted(spans, key=lambda s: s[1]):
+        if start < at:
+            continue
+        real = rng.random() < 0.7
+        new = other_form(kind, text[start:end], rng) if real else look_alike(kind, rng)
+        parts += [text[at:start], new]
+        tags += [np.zeros(start - at, np.int64), np.full(len(new), (KINDS.index(kind) + 1) * real)]
+        at = end
+    return "".join([*parts, text[at:]]), np.concatenate([*tags, np.zeros(len(text) - at, np.int64)])
 
 
 def all_spans(tagger: CharTagger | None, texts: list[str]) -> list[list[tuple[str, int, int, bool]]]:
@@ -175,9 +230,10 @@ def label_sample(docs: DataFrame, most: int = 3000, text_col: str = "text") -> D
     return find_personal_data(stored(picked, "labelled"), None)
 
 
-def train_tagger(labelled: DataFrame, most: int = 4000, text_col: str = "text", spans_col: str = "spans") -> CharTagger | None:
+def train_tagger(labelled: DataFrame, most: int = 8000, text_col: str = "text", spans_col: str = "spans") -> CharTagger | None:
     """Train on at most ``most`` windows of labelled texts, half of them with a span if there are enough.
 
+    Each text with spans is read as it is and ``REWRITES`` times with its spans rewritten.
     ``spans_col`` holds (kind, start, end) structs. Windows are picked by a hash of their
     content. Without a labelled span there is nothing to learn and the result is None.
     """
@@ -186,13 +242,16 @@ def train_tagger(labelled: DataFrame, most: int = 4000, text_col: str = "text",
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for text, spans in zip(batch["text"], batch["spans"]):
-                text, tags = text or "", np.zeros(len(text or ""), np.int64)
+                text, tags, known = text or "", np.zeros(len(text or ""), np.int64), []
                 for span in spans if spans is not None else []:
                     tags[span["start"]:span["end"]] = KINDS.index(span["kind"]) + 1
-                starts = window_starts(text)
-                if len(starts):
-                    codes, marks = windows(character_codes(text), starts).T, windows(tags, starts).T
-                    yield pd.DataFrame({"codes": [c.astype(np.uint8).tobytes() for c in codes], "tags": [t.astype(np.uint8).tobytes() for t in marks], "marked": marks.any(axis=1)})
+                    known.append((span["kind"], span["start"], span["end"]))
+                rng = random.Random(text)
+                for read, marked in [(text, tags), *(rewritten(text, known, rng) for _ in range(REWRITES if known else 0))]:
+                    starts = window_starts(read)
+                    if len(starts):
+                        codes, marks = windows(character_codes(read), starts).T, windows(marked, starts).T
+                        yield pd.DataFrame({"codes": [c.astype(np.uint8).tobytes() for c in codes], "tags": [t.astype(np.uint8).tobytes() for t in marks], "marked": marks.any(axis=1)})
 
     cuts = labelled.select(F.col(text_col).alias("text"), F.col(spans_col).alias("spans")).mapInPandas(cut, "codes binary, tags binary, marked boolean")
     some = [cuts.where(F.col("marked") == m).distinct().orderBy(F.xxhash64("codes"), "codes").limit(most // 2).collect() for m in (True, False)]
@@ -200,5 +259,5 @@ def train_tagger(labelled: DataFrame, most: int = 4000, text_col: str = "text",
         return None
     codes, tags = (np.array([np.frombuffer(r[c], np.uint8) for rows in some for r in rows]).T.astype(np.int64) for c in ("codes", "tags"))
     tagger = CharTagger(len(KINDS) + 1)
-    tagger.fit(codes, tags)
+    tagger.fit(codes, tags, updates=400)
     return tagger
