@@ -11,9 +11,7 @@ Two paths, both distributed:
 
 from __future__ import annotations
 
-import json
 import math
-import os
 from collections.abc import Sequence
 
 import numpy as np
@@ -21,7 +19,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkprep.operators.columns import q
@@ -133,16 +131,11 @@ def newton_epoch(train: DataFrame, xs: Sequence[Column], label: Column, w: np.nd
     return w - step, float(row["loss"] or 0.0) / n
 
 
-def save_weights(path: str, weights: np.ndarray, names: Sequence[str], extra: dict | None = None) -> None:
-    os.makedirs(path, exist_ok=True)
-    with open(os.path.join(path, "weights.json"), "w", encoding="utf-8") as fh:
-        json.dump({"names": ["bias", *names], "weights": [float(v) for v in weights], **(extra or {})}, fh, indent=2)
+def save_weights(spark: SparkSession, path: str, weights: np.ndarray, names: Sequence[str]) -> None:
+    """Store a small dense model as a table: the bias first, then a weight per feature."""
+    rows = [(place, name, float(weight)) for place, (name, weight) in enumerate(zip(["bias", *names], weights))]
+    spark.createDataFrame(rows, "place int, name string, weight double").coalesce(1).write.parquet(path)
 
 
-def load_weights(path: str) -> np.ndarray:
-    with open(os.path.join(path, "weights.json"), encoding="utf-8") as fh:
-        return np.array(json.load(fh)["weights"])
-
-
-def logit(p: float) -> float:
-    return math.log(p / (1 - p))
+def load_weights(spark: SparkSession, path: str) -> np.ndarray:
+    return np.array([r["weight"] for r in spark.read.parquet(path).orderBy("place").collect()])

@@ -8,7 +8,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprep.operators import features, metrics, train
+from sparkprep.operators import features, metrics, tokens, train
 from sparkprep.operators.features import channel_sums
 from sparkprep.plans import images as image_jobs
 from sparkprep.plans import specimens as specimen_jobs
@@ -142,12 +142,21 @@ def pair_features(df: DataFrame) -> list:
 FEATURE_NAMES = ["jaccard", "coverage", "length_ratio"]
 
 
+def features_of_pairs(pairs: DataFrame, vocab: DataFrame) -> DataFrame:
+    """The classifier's features of raw sentence pairs, encoded and truncated as for training; a missing sentence is empty."""
+    ids = tokens.attach_ids(pairs, "pair_id", {"sentence1": "a", "sentence2": "b"}, vocab)
+    a, b, _ = tokens.truncate_pair(F.col("a"), F.col("b"), text_jobs.MAX_LENGTH)
+    cut = ids.select("pair_id", "split", "label", a.alias("a"), b.alias("b"))
+    return cut.select("pair_id", "split", "label", *[x.alias(n) for x, n in zip(pair_features(cut), FEATURE_NAMES)])
+
+
 def finetune_pair_classifier(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Three epochs of training on encoded training pairs; validation accuracy and F1 per epoch.
 
     The model is a logistic classifier over token-overlap features of the two sentences.
     Each epoch is one Newton step whose gradient and Hessian are summed over all training
     batches of eight; the loss of every batch at the start of the epoch is logged.
+    Every labelled validation pair is predicted, also one without a second sentence.
     The weights are saved with the vocabulary they were encoded with.
     """
     out = out or new_output_dir(spark, "pair-model")
@@ -160,7 +169,8 @@ def finetune_pair_classifier(spark: SparkSession, data_dir: str, out: str | None
     # the epochs read these few numbers per pair many times: store them once
     data = data.select("pair_id", "split", "batch_id", "label", *[x.alias(n) for x, n in zip(xs_cols, FEATURE_NAMES)]).checkpoint(eager=True)
     train_rows = data.where((F.col("split") == "train") & F.col("label").isNotNull())
-    valid = data.where((F.col("split") == "validation") & F.col("label").isNotNull())
+    held_out = text_jobs.distinct_pairs(spark, data_dir).where((F.col("split") == "validation") & F.col("label").isNotNull())
+    valid = features_of_pairs(held_out, read_table(spark, data_dir, "vocab")).checkpoint(eager=True)
     xs = [F.col(n) for n in FEATURE_NAMES]
     w = np.zeros(len(FEATURE_NAMES) + 1)
     results = []
@@ -180,9 +190,25 @@ def finetune_pair_classifier(spark: SparkSession, data_dir: str, out: str | None
     for extra in losses[1:]:
         log = log.unionByName(extra)
     log.select("epoch", F.col("batch_id").alias("step"), "loss").write.mode("errorifexists").parquet(f"{out}/loss_log")
-    train.save_weights(f"{out}/model", w, FEATURE_NAMES)
+    train.save_weights(spark, f"{out}/model/weights", w, FEATURE_NAMES)
     read_table(spark, data_dir, "vocab").write.mode("errorifexists").parquet(f"{out}/model/vocab")
     allc = results[0]
     for extra in results[1:]:
         allc = allc.unionByName(extra)
     return metrics.binary_from_counts(allc).select(F.col("epoch").cast("int"), "n", "accuracy", "f1")
+
+
+def score_held_out_pairs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Train the pair classifier, load it again and predict every validation and test pair, labelled or not.
+
+    Scoring uses only the weights and the vocabulary stored under ``out``.
+    """
+    out = out or new_output_dir(spark, "pair-model")
+    finetune_pair_classifier(spark, data_dir, out)
+    held_out = text_jobs.distinct_pairs(spark, data_dir).where(F.col("split").isin("validation", "test"))
+    rows = features_of_pairs(held_out, spark.read.parquet(f"{out}/model/vocab"))
+    prob = train.logistic_prob(train.load_weights(spark, f"{out}/model/weights"), [F.col(n) for n in FEATURE_NAMES])
+    scored = rows.select("pair_id", "split", prob.alias("prob")).withColumn("predicted", (F.col("prob") > 0.5).cast("int"))
+    names = read_table(spark, data_dir, "class_names").where(F.col("dataset") == "sentence_pairs").dropDuplicates(["label_id"])
+    named = scored.join(names.select(F.col("label_id").alias("predicted"), "label_name"), "predicted", "left")
+    return named.select("pair_id", "split", "predicted", "label_name", "prob")

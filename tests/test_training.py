@@ -63,3 +63,23 @@ def test_newton_recovers_planted_weights(spark):
         w, _ = train.newton_epoch(df, [F.col("x")], F.col("y"), w, ridge=0.0)
     # the boundary 2x - 1 = 0 sits at x = 0.5
     assert abs(-w[0] / w[1] - 0.5) < 0.05
+
+
+def test_held_out_pairs_are_scored_by_the_stored_model(spark, tmp_path):
+    """Made-up pairs: equivalent ones share their words. One has no second sentence, one stands there twice, one only differs in case."""
+    same, other = ("tea and milk {0}", "milk and tea {0}"), ("tea and milk {0}", "a ship at sea {0}")
+    rows = [(i, "train", *(t.format(w) for t, w in zip(same if i % 2 else other, (i % 7, i % 5))), i % 2) for i in range(200)]
+    rows += [(900, "validation", "tea and milk 1", "milk and tea 1", 1), (901, "validation", "tea and milk", None, 0), (902, "test", " TEA and  Milk 1", "milk and tea 1", None)]
+    rows += [(903, "test", "tea", "a ship at sea", None)] * 2
+    words = ["[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]", "tea", "and", "milk", "a", "ship", "at", "sea", *map(str, range(7))]
+    for name, table, schema in (
+        ("sentence_pairs", rows, "pair_id long, split string, sentence1 string, sentence2 string, label int"),
+        ("vocab", [(i, w, i < 5) for i, w in enumerate(words)], "token_id int, token string, special boolean"),
+        ("class_names", [("sentence_pairs", 1, "equivalent"), ("images", 0, "no")], "dataset string, label_id int, label_name string"),
+    ):
+        spark.createDataFrame(table, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = {r.pair_id: r for r in training.score_held_out_pairs(spark, str(tmp_path)).collect()}
+    assert {i: (r.split, r.predicted, r.label_name) for i, r in got.items()} == {
+        900: ("validation", 1, "equivalent"), 901: ("validation", 0, None), 902: ("test", 1, "equivalent"), 903: ("test", 0, None)}
+    assert got[900].prob == got[902].prob and all(0 <= r.prob <= 1 for r in got.values())
+    assert {r.n for r in training.finetune_pair_classifier(spark, str(tmp_path)).collect()} == {2}
