@@ -319,6 +319,18 @@ def repair_ledger(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return write_table(fixed.withColumnRenamed(ID, "row_id").select("row_id", *LEDGER_COLUMNS), f"{out}/repaired")
 
 
+def repair_effect(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Issues per column and rule before and after the repair, to show what the policy solves, leaves and causes.
+
+    The repaired rows are scanned anew, with statistics of their own.
+    """
+    repaired = repair_ledger(spark, data_dir, out)
+    counts = [
+        quality.count_issues(table, key, numeric=NUMERIC, strings=STRINGS).groupBy("col", "rule_order").agg(F.sum("n_issues").alias(n))
+        for table, key, n in ((load_ledger(spark, data_dir), ID, "n_before"), (repaired, "row_id", "n_after"))]
+    return counts[0].join(counts[1], ["col", "rule_order"], "full").fillna(0, ["n_before", "n_after"])
+
+
 def rows_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger rows behind every issue that a standing decision accepts (left semi join)."""
     led = load_ledger(spark, data_dir)

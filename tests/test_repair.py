@@ -3,7 +3,7 @@
 import pandas as pd
 from pyspark.sql import functions as F
 
-from sparkprep.operators import repair
+from sparkprep.operators import quality, repair
 from sparkprep.plans import ledger
 
 
@@ -52,3 +52,13 @@ def test_upsert_policy_is_idempotent(spark, odd):
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, want.collect()))
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, want.collect()))
     assert spark.read.parquet(f"{table}/decisions").count() == decisions.count()
+
+
+def test_effect_of_the_repair(spark, odd, tmp_path):
+    """Counts equal those of full scans of both tables, and no infinity is left."""
+    got = {(r.col, r.rule_order): (r.n_before, r.n_after) for r in ledger.repair_effect(spark, odd, str(tmp_path / "out")).collect()}
+    repaired = spark.read.parquet(str(tmp_path / "out/repaired"))
+    scans = (ledger.ledger_issues(ledger.load_ledger(spark, odd)), quality.scan_issues(repaired, "row_id", ledger.NUMERIC, ledger.STRINGS))
+    want = [{(r["col"], r.rule_order): r["count"] for r in scan.groupBy("col", "rule_order").count().collect()} for scan in scans]
+    assert got == {key: (want[0].get(key, 0), want[1].get(key, 0)) for key in want[0].keys() | want[1].keys()}
+    assert all(after == 0 for (_, rule), (_, after) in got.items() if rule == 3) and any(before > after for before, after in got.values())
