@@ -100,11 +100,6 @@ def replace_infinite(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
     return df.withColumns({c: F.when(F.abs(q(c)) == F.lit(float("inf")), F.lit(None)).otherwise(q(c)) for c in cols})
 
 
-def nan_to_null(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    cols = columns_of_kind(df, "floating") if cols is None else list(cols)
-    return df.withColumns({c: F.nanvl(q(c), F.lit(None).cast(df.schema[c].dataType)) for c in cols})
-
-
 def drop_missing(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Drop rows missing a value (null, or NaN in floating columns) in any listed column."""
     cols = list(df.columns if subset is None else subset)

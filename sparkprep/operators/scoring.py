@@ -72,13 +72,6 @@ def normalise_and_rank(df: DataFrame, group: Sequence[str], score: str, out_prob
     return ranked.withColumn(out_rank, F.row_number().over(order).cast("int"))
 
 
-def zero_shot(df: DataFrame, key: str, text: str, labels: str, make_model, return_type: str = "double") -> DataFrame:
-    """Score every text against each of its candidate labels, normalise per text and rank."""
-    pairs = df.select(key, text, F.posexplode(labels).alias("candidate_pos", "label"))
-    scored = predict(pairs, make_model, [text, "label"], return_type, out="__raw")
-    return normalise_and_rank(scored, [key], "__raw").select(key, "rank", "label", "score")
-
-
 def group_entities(tagged: DataFrame, key: str, pos: str = "pos", tag: str = "tag", token: str = "token", score: str = "score") -> DataFrame:
     """Merge adjacent tokens of one entity type into spans with a mean score.
 

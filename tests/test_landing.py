@@ -3,9 +3,7 @@
 import tempfile
 from datetime import datetime
 
-import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from sparkprep.plans import files as file_jobs
 from sparkprep.sources import delimited, landing

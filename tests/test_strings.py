@@ -1,7 +1,6 @@
 """String parsing and splitting operators on the hand-worked values, under ANSI mode."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from sparkprep.operators import strings
 from sparkprep.operators.columns import standard_name, standardised_names
