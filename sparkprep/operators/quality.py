@@ -230,6 +230,45 @@ def with_rule_inputs(df: DataFrame, strings: Sequence[str], positions: dict[str,
     return df.withColumns(helpers) if helpers else df
 
 
+@dataclass
+class CellRules:
+    """Rules 2 to 8 made ready for one table: its rows with the rules' helper columns, a condition
+    and an issue per (rule, column), and the ``(col, cause, rule_order)`` of each."""
+
+    rows: DataFrame
+    rules: list[tuple[Column, Column]]
+    names: list[tuple[str, str, int]]
+
+
+def cell_rules(
+    df: DataFrame,
+    id_col: str,
+    numeric: Sequence[str] | None = None,
+    strings: Sequence[str] | None = None,
+    miss_thr: float = 0.5,
+    iqr_k: float = 1.5,
+    stats_out: list | None = None,
+    written: Mapping[str, str] | None = None,
+) -> CellRules:
+    """Compute the statistics of ``df`` and put them into the rules; arguments as in ``scan_issues``."""
+    columns = scanned_columns(df, id_col, written)
+    numeric = columns_of_kind(df, "numeric", exclude=[id_col]) if numeric is None else list(numeric)
+    strings = columns_of_kind(df, "string", exclude=[id_col]) if strings is None else list(strings)
+    positions = {c: i for i, c in enumerate(df.columns) if c in set(columns)}
+    st = scan_statistics(df, columns, numeric, iqr_k)
+    if stats_out is not None:
+        stats_out.append(st)
+    rows = with_rule_inputs(df, strings, positions)
+    names: list[tuple[str, str, int]] = []
+    rules = cell_issue_structs(rows, numeric, strings, positions, st, miss_thr, meta=names, written=written)
+    return CellRules(rows, rules, names)
+
+
+def scanned_columns(df: DataFrame, id_col: str, written: Mapping[str, str] | None = None) -> list[str]:
+    outside = {id_col, *(written or {}).values()}
+    return [c for c in df.columns if c not in outside]
+
+
 def explode_issues(df: DataFrame, id_col: str, rules: list[tuple[Column, Column]]) -> DataFrame:
     """Explode the per-row issues into the issue table (typed even when empty).
 
@@ -289,17 +328,13 @@ def scan_issues(
     ``id_col`` (a number, or a struct that places the row) is outside every rule, and so are
     the columns that hold numeric cells as ``written``. ``col_pos`` is the column's position in ``df``.
     """
-    outside = {id_col, *(written or {}).values()}
-    columns = [c for c in df.columns if c not in outside]
-    numeric = columns_of_kind(df, "numeric", exclude=[id_col]) if numeric is None else list(numeric)
-    strings = columns_of_kind(df, "string", exclude=[id_col]) if strings is None else list(strings)
-    positions = {c: i for i, c in enumerate(df.columns) if c not in outside}
-    st = scan_statistics(df, columns, numeric, iqr_k)
-    if stats_out is not None:
-        stats_out.append(st)
-    prepared = with_rule_inputs(df, strings, positions)
-    cells = explode_issues(prepared, id_col, cell_issue_structs(prepared, numeric, strings, positions, st, miss_thr, written=written))
-    return duplicate_issues(df, id_col, columns).unionByName(cells)
+    cells = cell_rules(df, id_col, numeric, strings, miss_thr, iqr_k, stats_out, written)
+    return all_issues(df, id_col, cells, written)
+
+
+def all_issues(df: DataFrame, id_col: str, cells: CellRules, written: Mapping[str, str] | None = None) -> DataFrame:
+    """The issue table of ``df`` from rules made ready for it, repeated rows included."""
+    return duplicate_issues(df, id_col, scanned_columns(df, id_col, written)).unionByName(explode_issues(cells.rows, id_col, cells.rules))
 
 
 def count_issues(
@@ -317,20 +352,14 @@ def count_issues(
     group-by. Nothing is exploded and no row is joined back, so the summary costs the
     statistics passes plus two more reads of the table.
     """
-    columns = [c for c in df.columns if c != id_col]
-    numeric = columns_of_kind(df, "numeric", exclude=[id_col]) if numeric is None else list(numeric)
-    strings = columns_of_kind(df, "string", exclude=[id_col]) if strings is None else list(strings)
-    positions = {c: i for i, c in enumerate(df.columns) if c != id_col}
-    st = scan_statistics(df, columns, numeric, iqr_k)
-    prepared = with_rule_inputs(df, strings, positions)
-    meta: list[tuple[str, str, int]] = []
-    pairs = cell_issue_structs(prepared, numeric, strings, positions, st, miss_thr, meta=meta)
-    counts = prepared.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"c{i}") for i, (cond, _) in enumerate(pairs)]).first() if pairs else None
+    columns = scanned_columns(df, id_col)
+    cells = cell_rules(df, id_col, numeric, strings, miss_thr, iqr_k)
+    counts = cells.rows.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"c{i}") for i, (cond, _) in enumerate(cells.rules)]).first() if cells.rules else None
     groups = df.groupBy(*[q(c) for c in columns]).agg(F.count(F.lit(1)).alias("__n"))
     repeats = groups.agg(F.sum(F.col("__n") - 1)).first()[0] or 0
     rows = [(ROW_COL, CAUSES[1], 1, int(repeats))]
     totals: dict[tuple[str, str], list] = {}
-    for i, (col, cause, rule) in enumerate(meta):
+    for i, (col, cause, rule) in enumerate(cells.names):
         slot = totals.setdefault((col, cause), [rule, 0])
         slot[1] += int(counts[f"c{i}"])
     rows += [(col, cause, rule, n) for (col, cause), (rule, n) in totals.items()]

@@ -8,6 +8,7 @@ table's own key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkprep.operators.columns import q
-from sparkprep.operators.quality import ROW_COL
+from sparkprep.operators.quality import CAUSES, ROW_COL, CellRules, duplicate_issues
 
 
 def current_policy(policy: DataFrame) -> DataFrame:
@@ -61,11 +62,52 @@ def upsert_policy(decisions: DataFrame, table: str) -> DataFrame:
 
 
 def accepted_issues(issues: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Issues whose (col, cause) has a standing decision with ``accept`` true."""
+    """Issues whose (col, cause) has a standing decision with ``accept`` true; case of ``col`` doesn't matter."""
     yes = decisions.where(F.col("accept") == F.lit(True)).select(
-        F.col("column_name").alias("col"), "cause", F.col("policy_id").alias("applied_policy_id")
+        F.lower("column_name").alias("__col"), F.col("cause").alias("__cause"), F.col("policy_id").alias("applied_policy_id")
     )
-    return issues.join(yes, ["col", "cause"], "inner")
+    return issues.join(yes, (F.lower("col") == F.col("__col")) & (F.col("cause") == F.col("__cause"))).drop("__col", "__cause")
+
+
+def accepted_kinds(decisions: DataFrame, names: Sequence[tuple[str, str]]) -> set[tuple[str, str]]:
+    """Those of the (column, cause) pairs ``names`` that a standing decision accepts.
+
+    The answer is no longer than ``names``, however many decisions there are.
+    """
+    asked = decisions.sparkSession.createDataFrame(sorted(set(names)), "col string, cause string")
+    return {(r["col"], r["cause"]) for r in accepted_issues(asked, decisions).select("col", "cause").distinct().collect()}
+
+
+def repair_rows(df: DataFrame, id_col: str, cells: CellRules, decisions: DataFrame, repeats: DataFrame | None = None) -> DataFrame:
+    """Apply every issue that the standing ``decisions`` accept, without an issue table between.
+
+    Gives the same rows as ``apply_fixes`` with all accepted issues. Rules 2 to 8 look at one
+    row, so their fixes are one projection over ``df``; only accepted repeats of other rows are
+    joined, by id. ``repeats`` are the issues of rule 1 if they are known already.
+    """
+    row_kind = (ROW_COL, CAUSES[1])
+    accepted = accepted_kinds(decisions, [row_kind, *((col, cause) for col, cause, _ in cells.names)])
+    rows = cells.rows
+    if row_kind in accepted:
+        repeats = duplicate_issues(df, id_col) if repeats is None else repeats
+        rows = rows.join(repeats.select(F.col("row_id").alias(id_col)), id_col, "left_anti")
+    fixes: dict[str, list[tuple[int, Column, Column]]] = {}
+    for (col, cause, rule), (applies, issue) in zip(cells.names, cells.rules):
+        if (col, cause) in accepted:
+            fixes.setdefault(col, []).append((rule, applies, issue["sugg_val"]))
+    out = []
+    for f in df.schema.fields:
+        target = repaired_type(f.dataType) if f.name != id_col else f.dataType
+        value = q(f.name).cast(target)
+        for _, applies, fix in sorted(fixes.get(f.name, []), key=lambda fix: fix[0]):  # the last rule decides
+            value = F.when(applies, fix if isinstance(target, T.StringType) else fix.try_cast(target)).otherwise(value)
+        out.append(value.alias(f.name))
+    return rows.select(out)
+
+
+def repaired_type(dtype: T.DataType) -> T.DataType:
+    """Whole numbers become double, as a suggested median can be fractional."""
+    return T.DoubleType() if isinstance(dtype, T.IntegralType) else dtype
 
 
 def apply_fixes(df: DataFrame, id_col: str, accepted: DataFrame) -> DataFrame:
@@ -92,7 +134,7 @@ def apply_fixes(df: DataFrame, id_col: str, accepted: DataFrame) -> DataFrame:
         if f.name == id_col:
             continue
         dt = f.dataType
-        target = T.DoubleType() if isinstance(dt, T.IntegralType) else dt
+        target = repaired_type(dt)
         fixed = F.element_at(F.col("__fix"), F.lit(f.name))
         has = F.coalesce(F.map_contains_key(F.col("__fix"), F.lit(f.name)), F.lit(False))
         value: Column = fixed if isinstance(dt, T.StringType) else fixed.try_cast(target)

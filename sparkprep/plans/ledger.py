@@ -299,7 +299,8 @@ def _accepted(spark: SparkSession, data_dir: str, led: DataFrame) -> DataFrame:
 def apply_accepted_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop accepted duplicates and overwrite accepted cells; infinities not overwritten stay."""
     led = load_ledger(spark, data_dir)
-    fixed = repair.apply_fixes(led, ID, _accepted(spark, data_dir, led))
+    decisions = repair.current_policy(read_table(spark, data_dir, "repair_policy"))
+    fixed = repair.repair_rows(led, ID, quality.cell_rules(led, ID, NUMERIC, STRINGS), decisions)
     return fixed.withColumnRenamed(ID, "row_id").select("row_id", *LEDGER_COLUMNS)
 
 
@@ -311,11 +312,14 @@ def repair_ledger(spark: SparkSession, data_dir: str, out: str | None = None) ->
     """
     out = out or new_output_dir(spark, "repair-ledger")
     led = load_ledger(spark, data_dir)
-    accepted = write_table(_accepted(spark, data_dir, led), f"{out}/issues")
-    used = accepted.select(F.col("applied_policy_id").alias("policy_id")).distinct()
+    cells = quality.cell_rules(led, ID, NUMERIC, STRINGS)
     policy = read_table(spark, data_dir, "repair_policy")
+    decisions = repair.current_policy(policy)
+    accepted = write_table(repair.accepted_issues(quality.all_issues(led, ID, cells), decisions), f"{out}/issues")
+    used = accepted.select(F.col("applied_policy_id").alias("policy_id")).distinct()
     write_table(policy.join(used, "policy_id", "left_semi"), f"{out}/policy_used")
-    fixed = replace_infinite(repair.apply_fixes(led, ID, accepted), ["checking", "savings", "visits"])
+    repeats = accepted.where(F.col("col") == quality.ROW_COL)
+    fixed = replace_infinite(repair.repair_rows(led, ID, cells, decisions, repeats), ["checking", "savings", "visits"])
     return write_table(fixed.withColumnRenamed(ID, "row_id").select("row_id", *LEDGER_COLUMNS), f"{out}/repaired")
 
 

@@ -33,6 +33,19 @@ def test_apply_fixes_last_rule_wins(spark):
     assert rows[2].v is None
 
 
+def test_repair_in_one_projection_equals_the_issue_table(spark, odd):
+    """Accepted repeats are dropped, in whatever case the decision names them."""
+    led = ledger.load_ledger(spark, odd)
+    decisions = repair.current_policy(spark.read.parquet(f"{odd}/repair_policy.parquet"))
+    assert decisions.where("column_name = '__row__' AND accept").count() == 1
+    accepted = repair.accepted_issues(ledger.ledger_issues(led), decisions)
+    want = repair.apply_fixes(led, ledger.ID, accepted)
+    got = repair.repair_rows(led, ledger.ID, quality.cell_rules(led, ledger.ID, ledger.NUMERIC, ledger.STRINGS), decisions)
+    assert got.schema.simpleString() == want.schema.simpleString()
+    assert got.count() == want.count() < led.count()
+    assert got.exceptAll(want).count() == 0
+
+
 def test_repaired_ledger_has_no_infinities(spark, sf001):
     out = ledger.repair_ledger(spark, sf001)
     assert out.where(F.abs("checking") == float("inf")).count() == 0
