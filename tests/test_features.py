@@ -57,6 +57,16 @@ def test_shuffle_epochs_are_permutations(spark):
     assert orders[0] != orders[1]
 
 
+def test_permutations_of_any_size(spark):
+    """Every number is taken once, and no place is much likelier than another."""
+    sizes = spark.range(1, 40).withColumnRenamed("id", "n").withColumn("i", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+    taken = batches.permute(sizes, "i", "n", [F.lit(7)]).groupBy("n").agg(F.sort_array(F.collect_list("i")).alias("all"))
+    assert all(r["all"] == list(range(r["n"])) for r in taken.collect())
+    epochs = spark.range(4000).withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(10)))).withColumn("start", F.col("i")).withColumn("n", F.lit(11))
+    places = batches.permute(epochs, "i", "n", [F.col("id")]).groupBy("start", "i").count().collect()
+    assert len(places) == 121 and all(250 < r["count"] < 480 for r in places)
+
+
 def _numpy_tensors(path, train_only=False):
     d = pd.read_parquet(path)
     if train_only:
