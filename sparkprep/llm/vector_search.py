@@ -4,19 +4,24 @@ Each vector is stored under its nearest pivot, sorted by its distance to it. A q
 the sorted rings of a pivot from the most promising one. By the triangle inequality no vector
 of a ring is nearer to the query than the difference of their distances to the pivot, which
 bounds its inner product; the query stops when no ring left can reach its k-th best score.
+
+The bounds work twice: a query is sent only to the rings that may hold one of its k best, and
+a ring is copied only as often as the number of these queries asks for.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from sparkprep.llm.components import stored
 from sparkprep.session import ship_package
 
 PIVOTS = 32
+RINGS = 32
 SAMPLE = 2048
 RING = 256
 SHARD_ROWS = 16384
@@ -74,58 +79,105 @@ def search_shard(queries: np.ndarray, query_ids: np.ndarray, floor: np.ndarray,
     return [(query_ids[q], i, s) for q, (scores, kept) in enumerate(found) for s, i in zip(scores.tolist(), kept.tolist())]
 
 
+def sound_vectors(df: DataFrame) -> DataFrame:
+    """``vec_id``, ``vector`` and its ``width``, without rows that are null or hold null or non-finite values."""
+    sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) & F.col("vec_id").isNotNull()
+    return df.where(sound).select(F.col("vec_id").cast("long").alias("vec_id"), "vector", F.size("vector").alias("width"))
+
+
+def pivot_tables(sample: list) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per vector length: pivots, and the distinct sampled vectors with their ids."""
+    tables = {}
+    for width in {r["width"] for r in sample}:
+        known = {r["vec_id"]: r["vector"] for r in sample if r["width"] == width}
+        rows = np.array(list(known.values()), dtype=float).reshape(len(known), width)
+        tables[width] = fit_pivots(rows), rows, np.array(list(known))
+    return tables
+
+
+def pivots_of(tables: dict, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The origin is the pivot of lengths that the sample missed."""
+    return tables.get(width) or (np.zeros((1, width)), np.empty((0, width)), np.empty(0, np.int64))
+
+
+def rings_to_search(asked: DataFrame, rings: DataFrame) -> DataFrame:
+    """The rings that may hold one of a query's best: those whose bound reaches its ``floor``.
+
+    ``asked`` has a query's distances ``away`` to all pivots of its length; ``rings`` has the
+    nearest and farthest distance and the longest vector of each ring.
+    """
+    own = F.get("away", F.col("pivot"))
+    gap = F.greatest(F.lit(0.0), F.greatest(F.col("near") - own, own - F.col("far")) - 1e-6 * (1 + own))
+    bound = (F.col("norm") + F.col("longest") - gap * gap) / 2 + 1e-6 * (1 + F.col("longest"))
+    return asked.join(rings, "width").where(bound >= F.col("floor")).select("vec_id", "floor", "width", "pivot", "ring")
+
+
 def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """Each query's ``k`` rows of highest inner product: query_id, rank (from 1), vec_id, score.
 
     Both tables have ``vec_id`` and ``vector`` (array<double> of whole numbers). Rows that are
-    null or hold null or non-finite values, or whose length is not that of most vectors, take
-    no part. Equal scores go to the smaller id; a query never finds rows of its own id. Pivots
-    are fitted to at most ``SAMPLE`` vectors; every vector is indexed.
+    null or hold null or non-finite values take no part; a query is compared with vectors of its
+    own length. Equal scores go to the smaller id; a query never finds rows of its own id, and a
+    repeated one is asked once, with its smallest vector. Pivots are fitted to at most
+    ``SAMPLE`` vectors; every vector is indexed.
     """
     spark = vectors.sparkSession
     ship_package(spark)
-    size = vectors.where("vector IS NOT NULL").groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    width = size["n"] if size else 0
-    sound = (F.size("vector") == width) & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) & F.col("vec_id").isNotNull()
-    rows = vectors.where(sound).select(F.col("vec_id").cast("long").alias("vec_id"), "vector")
-    asked = queries.where(sound).select(F.col("vec_id").cast("long").alias("vec_id"), "vector")
+    rows = sound_vectors(vectors)
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).collect()
-    result = "query_id long, vec_id long, score double"
-    if not sample:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    known, known_ids = np.array([r["vector"] for r in sample]), np.array([r["vec_id"] for r in sample])
-    shared = spark.sparkContext.broadcast((fit_pivots(known), known, known_ids))
-
-    @F.pandas_udf("int")
-    def nearest_pivot(column: pd.Series) -> pd.Series:
-        return pd.Series(distances(np.stack(column.to_list()), shared.value[0]).argmin(axis=1))
-
-    @F.pandas_udf("double")
-    def sure_score(column: pd.Series, ids: pd.Series) -> pd.Series:
-        """A score that the k-th best reaches at least: the k-th best of distinct sampled rows."""
-        _, seen, seen_ids = shared.value
-        _, once = np.unique(seen_ids, return_index=True)
-        scores = np.stack(column.to_list()) @ seen[once].T
-        scores[ids.to_numpy()[:, None] == seen_ids[once][None, :]] = -np.inf
-        return pd.Series(np.sort(scores, axis=1)[:, -k] if len(once) >= k else np.full(len(scores), -np.inf))
-
-    placed = rows.withColumn("pivot", nearest_pivot("vector"))
-    loads = placed.groupBy("pivot").count().collect()  # at most PIVOTS rows
-    shards = [(r["pivot"], s, -(-r["count"] // SHARD_ROWS)) for r in loads for s in range(-(-r["count"] // SHARD_ROWS))]
-    parts = F.create_map(*(F.lit(x) for r in loads for x in (r["pivot"], -(-r["count"] // SHARD_ROWS))))
-    query_parts = max(1, -(-asked.count() // QUERY_ROWS))
-    stored = placed.select("vec_id", "vector", "pivot", F.pmod(F.xxhash64("vec_id"), parts[F.col("pivot")]).cast("int").alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(query_parts - 1))).alias("part"))
-    targets = F.array(*(F.struct(F.lit(p).alias("pivot"), F.lit(s).alias("shard")) for p, s, _ in shards))
-    asking = asked.select("vec_id", "vector", sure_score("vector", "vec_id").alias("floor"), F.pmod(F.xxhash64("vec_id"), F.lit(query_parts)).cast("int").alias("part"))
-    asking = asking.select("*", F.inline(targets))
+    shared = spark.sparkContext.broadcast(pivot_tables(sample))
+
+    @F.pandas_udf("pivot int, away double, norm double")
+    def place(column: pd.Series) -> pd.DataFrame:
+        """Nearest pivot, the distance to it and the squared length."""
+        out = np.zeros((len(column), 3))
+        for width, at in column.groupby(column.map(len)).indices.items():
+            batch = np.stack(column.iloc[at].to_list())
+            away = distances(batch, pivots_of(shared.value, width)[0])
+            out[at] = np.column_stack([away.argmin(axis=1), away.min(axis=1), (batch**2).sum(axis=1)])
+        return pd.DataFrame({"pivot": out[:, 0].astype(np.int32), "away": out[:, 1], "norm": out[:, 2]})
+
+    @F.pandas_udf("away array<double>, norm double, floor double")
+    def outlook(column: pd.Series, ids: pd.Series) -> pd.DataFrame:
+        """Distances to all pivots, the squared length, and a score that the k-th best reaches at least: that of the sampled rows."""
+        out = []
+        for vector, own_id in zip(column, ids):
+            pivots, known, known_ids = pivots_of(shared.value, len(vector))
+            scores = (known @ vector)[known_ids != own_id]
+            floor = np.partition(scores, -k)[-k] if len(scores) >= k else -np.inf
+            out.append((distances(vector[None, :], pivots)[0], float(vector @ vector), floor))
+        return pd.DataFrame(out, columns=["away", "norm", "floor"])
+
+    placed = rows.select("*", place("vector").alias("p")).select("vec_id", "vector", "width", "p.*")
+    reach = placed.groupBy("width", "pivot").agg(F.max("away").alias("reach"))
+    ring = F.when(F.col("reach") > 0, F.least(F.floor(RINGS * F.col("away") / F.col("reach")), F.lit(RINGS - 1))).otherwise(0).cast("int")
+    placed = stored(placed.join(reach, ["width", "pivot"]).withColumn("ring", ring).drop("reach"), "vectors")
+    keys = ["width", "pivot", "ring"]
+    rings = placed.groupBy(*keys).agg(F.min("away").alias("near"), F.max("away").alias("far"), F.max("norm").alias("longest"), F.ceil(F.count("*") / SHARD_ROWS).alias("shards"))
+
+    once = sound_vectors(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")).withColumn("width", F.size("vector"))
+    asked = stored(once.select("*", outlook("vector", "vec_id").alias("o")).select("vec_id", "vector", "width", "o.*"), "queries")
+    wanted = stored(rings_to_search(asked.drop("vector"), rings), "wanted-rings")
+    loads = wanted.groupBy(*keys).agg(F.ceil(F.count("*") / QUERY_ROWS).alias("parts")).join(rings.select(*keys, "shards"), keys)
+
+    def dealt(count: str) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.col(count))
+
+    def each(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    candidates = placed.join(loads, keys).select("vec_id", "vector", *keys, dealt("shards").alias("shard"), each("parts").alias("part"))
+    asking = wanted.join(asked.select("vec_id", "vector"), "vec_id").join(loads, keys)
+    asking = asking.select("vec_id", "vector", "floor", *keys, each("shards").alias("shard"), dealt("parts").alias("part"))
 
     def search(key: tuple, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(left) and len(right):
-            found = search_shard(np.stack(left["vector"].to_list()), left["vec_id"].to_numpy(), left["floor"].to_numpy(), np.stack(right["vector"].to_list()), right["vec_id"].to_numpy(), shared.value[0][key[0]], k)
+            pivot = pivots_of(shared.value, key[0])[0][key[1]]
+            found = search_shard(np.stack(left["vector"].to_list()), left["vec_id"].to_numpy(), left["floor"].to_numpy(), np.stack(right["vector"].to_list()), right["vec_id"].to_numpy(), pivot, k)
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
-    keys = ["pivot", "shard", "part"]
-    found = asking.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInPandas(search, result)
+    spread = [*keys, "shard", "part"]
+    found = asking.groupBy(*spread).cogroup(candidates.groupBy(*spread)).applyInPandas(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))
