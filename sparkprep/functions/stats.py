@@ -9,8 +9,8 @@ hold every distinct value of a column on one task:
    count of the values below the bracket; a window over each small bracket then finds
    the values at the two ranks that linear interpolation needs.
 
-Only the few selected values reach the Spark driver. If a bracket ever misses its rank
-(which the sketch guarantee rules out), that column falls back to ``percentile``.
+Only the few selected values reach the Spark driver. If a bracket ever misses its rank, that
+column is searched again with wider brackets, in the same way.
 """
 
 from __future__ import annotations
@@ -52,11 +52,12 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float])
     return exact_quantiles_with(df, cols, probs)[0]
 
 
-def exact_quantiles_with(df: DataFrame, cols: Sequence[str], probs: Sequence[float], extra_aggs: Sequence[Column] = ()):
+def exact_quantiles_with(df: DataFrame, cols: Sequence[str], probs: Sequence[float], extra_aggs: Sequence[Column] = (), margin: float | None = None):
     """``exact_quantiles`` plus extra aggregate columns evaluated in the same first pass.
 
     Returns ``(quantiles, extras)`` where ``extras`` maps each extra alias to its value.
-    Folding other statistics into the sketch pass saves one scan of the table.
+    Folding other statistics into the sketch pass saves one scan of the table. ``margin`` is the
+    share of the rows that a bracket holds on each side of its rank.
     """
     cols = list(cols)
     probs = [float(p) for p in probs]
@@ -65,7 +66,8 @@ def exact_quantiles_with(df: DataFrame, cols: Sequence[str], probs: Sequence[flo
         if not extra_aggs:
             return {}, {}
         return {}, df.agg(*extra_aggs).first().asDict()
-    brackets = [(max(0.0, p - _MARGIN), min(1.0, p + _MARGIN)) for p in probs]
+    margin = _MARGIN if margin is None else margin
+    brackets = [(max(0.0, p - margin), min(1.0, p + margin)) for p in probs]
     flat = [b for pair in brackets for b in pair]
     first = [F.count(present(df, c)).alias(f"__qn{j}") for j, c in enumerate(cols)]
     first += [
@@ -129,18 +131,15 @@ def exact_quantiles_with(df: DataFrame, cols: Sequence[str], probs: Sequence[flo
         if h["lo_rank"] <= h["r1"] < h["hi_rank"]:
             slot["v1"] = h["v"]
             slot["ok1"] = h["v"] is not None
-    fallback: set[int] = set()
+    missed: set[int] = set()
     for (j, k), (r0, r1, frac) in wanted.items():
         slot = found.get((j, k), {})
         if not (slot.get("ok0") and slot.get("ok1")):
-            fallback.add(j)
+            missed.add(j)
             continue
         result[cols[j]][k] = _interpolate(float(slot["v0"]), float(slot["v1"]), frac)
-    if fallback:
-        idx = sorted(fallback)
-        exact = df.agg(*[F.percentile(present(df, cols[j]), probs).alias(f"p{j}") for j in idx]).first()
-        for j in idx:
-            result[cols[j]] = [float(x) if x is not None else None for x in exact[f"p{j}"]]
+    if missed:
+        result |= exact_quantiles_with(df, [cols[j] for j in sorted(missed)], probs, margin=4 * margin)[0]
     return result, extras
 
 

@@ -48,3 +48,12 @@ def test_modes_smallest_on_ties(spark):
     assert stats.modes(df, ["s"]) == {"s": "a"}
     empty = spark.createDataFrame([(None,)], "s string")
     assert stats.modes(empty, ["s"]) == {"s": None}
+
+
+def test_brackets_that_miss_their_rank_are_widened(spark, monkeypatch):
+    """A sketch so coarse that the first brackets can't hold the wanted ranks."""
+    monkeypatch.setattr(stats, "SKETCH_ACCURACY", 5)
+    monkeypatch.setattr(stats, "_MARGIN", 0.002)
+    df = spark.range(3000).selectExpr("double(id * 7919 % 3001) AS x")
+    values = np.array([r.x for r in df.collect()])
+    assert stats.exact_quantiles(df, ["x"], [0.1, 0.33, 0.5])["x"] == pytest.approx(np.quantile(values, [0.1, 0.33, 0.5]).tolist())
