@@ -1,7 +1,7 @@
 """Allow or block web addresses by host and path rules and by a list of addresses.
 
-A blocked Bloom filter of the listed addresses, of fixed size, is sent to every task and tells
-most addresses apart at once; only possible hits are joined with the list itself.
+A blocked Bloom filter of the listed addresses is sent to every task and tells most addresses
+apart at once; it grows with the list up to a fixed bound. Only possible hits are joined with the list itself.
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FILTER_BLOCKS = 1 << 16
+# Most blocks of a filter; each is a row of two longs, so at most 16 MB of them are sent to a task.
+FILTER_BLOCKS = 1 << 20
+BLOCK_KEYS = 4
 # Query parameters that track visits and don't change the page.
 TRACKING = r"(^|&)(utm_[^=&]*|ref|fbclid|gclid)(=[^&]*)?"
 
@@ -33,8 +35,13 @@ def canonical_url(url: str) -> Column:
     return F.when(host != "", F.concat(F.regexp_replace(host, r"^www\.", ""), F.regexp_replace(path, "/+$", ""), F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise("")))
 
 
-def filter_block(key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(FILTER_BLOCKS))
+def filter_size(n_keys: int) -> int:
+    """Blocks for so many keys: about ``BLOCK_KEYS`` in each, as long as the bound allows."""
+    return min(FILTER_BLOCKS, -(-n_keys // BLOCK_KEYS) or 1)
+
+
+def filter_block(key: str, size: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(size))
 
 
 def filter_bits(key: str) -> Column:
@@ -47,12 +54,13 @@ def filter_bits(key: str) -> Column:
 def mark_listed(df: DataFrame, listed: DataFrame, key: str, flag: str = "listed") -> DataFrame:
     """Add whether ``key`` is in the first column of ``listed``; a null key is not.
 
-    The filter has at most ``FILTER_BLOCKS`` rows whatever the list's length. The longer the
-    list, the more rows reach the join; the result is the same.
+    About one in 250 other keys passes the filter and reaches the join; more do once the list
+    has over ``FILTER_BLOCKS * BLOCK_KEYS`` entries. The result is the same.
     """
     entries = listed.select(F.col(listed.columns[0]).alias("__entry")).where("__entry IS NOT NULL").distinct()
-    blocks = entries.groupBy(filter_block("__entry").alias("__block")).agg(F.bit_or(filter_bits("__entry")).alias("__set"))
-    tested = df.withColumn("__block", filter_block(key)).join(F.broadcast(blocks), "__block", "left")
+    size = filter_size(entries.count())
+    blocks = entries.groupBy(filter_block("__entry", size).alias("__block")).agg(F.bit_or(filter_bits("__entry")).alias("__set"))
+    tested = df.withColumn("__block", filter_block(key, size)).join(F.broadcast(blocks), "__block", "left")
     possible = F.coalesce(F.col("__set").bitwiseAND(filter_bits(key)) == filter_bits(key), F.lit(False)) & F.col(key).isNotNull()
     hits = tested.where(possible).join(entries, F.col(key) == F.col("__entry"), "left").withColumn(flag, F.col("__entry").isNotNull())
     rest = tested.where(~possible).withColumn(flag, F.lit(False))

@@ -77,6 +77,10 @@ def test_listed_addresses_equal_a_set(spark, monkeypatch):
     assert url_filter.judge_urls(judged.limit(0), judged.select("url").limit(0), []).count() == 0
 
 
+def test_the_filter_grows_with_the_list_up_to_its_bound():
+    assert [url_filter.filter_size(n) for n in (0, 1, 4000, 10**9)] == [1, 1, 1000, url_filter.FILTER_BLOCKS]
+
+
 def hash_of(url):
     return sum(map(ord, url))
 
