@@ -45,7 +45,7 @@ def word_slots(rows: pd.DataFrame) -> pd.DataFrame:
     cuts = [*np.flatnonzero(np.append(True, words[1:] != words[:-1])), len(words)] if len(words) else [0]
     split = [split_slots(weights[a:b].astype(float)) for a, b in zip(cuts, cuts[1:])]
     sizes = np.diff(cuts)
-    starts = np.repeat(cuts[:-1], sizes)
+    starts = np.repeat(np.array(cuts[:-1], int), sizes)
     share, other = (np.concatenate([part[i] for part in split]) if split else np.empty(0, int) for i in (0, 1))
     return pd.DataFrame({"word": words, "slots": np.repeat(sizes, sizes), "slot": np.arange(len(words)) - starts, "share": share, "low": tokens, "high": tokens[starts + other]})
 
@@ -55,14 +55,16 @@ def follower_slots(followers: DataFrame) -> DataFrame:
     ship_package(followers.sparkSession)
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
+        held: list[pd.DataFrame] = []  # rows of the last word so far, which may go on in the next batch
         for batch in batches:
-            rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            last = rows["before"] == rows["before"].iloc[-1]  # this word may go on in the next batch
-            held = rows[last]
-            yield word_slots(rows[~last])
-        if held is not None:
-            yield word_slots(held)
+            word = batch["before"].iloc[-1]
+            last = batch["before"] == word
+            if not last.all() or held and held[0]["before"].iloc[0] != word:
+                yield word_slots(pd.concat([*held, batch[~last]], ignore_index=True))
+                held = []
+            held.append(batch[last])
+        if held:
+            yield word_slots(pd.concat(held, ignore_index=True))
 
     pairs = followers.where((F.col("before") != ANYWHERE) & ~F.col("before").isin(*SENTENCE_ENDS))
     return pairs.repartition("before").sortWithinPartitions("before", "token").mapInPandas(split, SLOTS)

@@ -16,6 +16,16 @@ def test_slots_give_each_follower_its_weight():
         assert np.allclose(got / len(weights), weights / weights.sum())
 
 
+def test_slots_of_a_word_that_fills_whole_batches(spark):
+    followers = spark.createDataFrame([("a", f"t{i}", 1 + i % 3) for i in range(7)] + [("b", "t1", 2), ("c", "t2", 1)], "before string, token string, n long")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        got = generate.follower_slots(followers.coalesce(1)).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted((r.word, r.slots, r.slot, r.low) for r in got) == [("a", 7, i, f"t{i}") for i in range(7)] + [("b", 1, 0, "t1"), ("c", 1, 0, "t2")]
+
+
 def test_every_step_follows_the_corpus(spark):
     sentences = ["the cat sat .", "the cat ran .", "the cat ran .", "a dog ran home", "is the dog here ?"]
     followers = language.follower_counts(spark.createDataFrame([(s,) for s in sentences], "sentence string"), "sentence")
