@@ -9,7 +9,7 @@ membership does not depend on partitioning, and cut ranks at exact sizes.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkprep.functions.parts import in_parts
 from sparkprep.operators.columns import q
 from sparkprep.operators.ordered import with_row_id
 from sparkprep.session import ship_package
@@ -105,15 +106,13 @@ def positions_within(df: DataFrame, groups: Sequence[str], order: Sequence[Colum
 
 # ------------------------------------------------------------------ images
 
-def _decode_chw(pixels: pd.Series, height: pd.Series, width: pd.Series, channels: pd.Series) -> pd.Series:
-    out = []
-    for b, h, w, c in zip(pixels, height, width, channels):
-        arr = np.frombuffer(b, dtype=np.uint8).reshape(int(h), int(w), int(c))
-        out.append((arr.transpose(2, 0, 1).reshape(-1).astype(np.float32) / np.float32(255.0)))
-    return pd.Series(out)
-
-
-decode_chw = F.pandas_udf(_decode_chw, T.ArrayType(T.FloatType()))
+@F.pandas_udf(T.ArrayType(T.FloatType()))
+def decode_chw(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    tensors = (
+        np.frombuffer(b, dtype=np.uint8).reshape(int(h), int(w), int(c)).transpose(2, 0, 1).reshape(-1).astype(np.float32) / np.float32(255.0)
+        for batch in batches for b, h, w, c in zip(*batch)
+    )
+    yield from map(pd.Series, in_parts(tensors, lambda tensor: tensor.nbytes))
 
 
 def well_formed(pixels: str = "pixels") -> Column:

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from sparkprep.functions.parts import PART_BYTES
 from sparkprep.operators import batches, features, train
 from sparkprep.plans import images, specimens, training
 
@@ -92,6 +93,15 @@ def test_image_tensors_and_stats(spark, odd):
         assert stats[c].std == pytest.approx(stack[:, c, :].std(ddof=1), rel=1e-5)
 
 
+def test_tensors_leave_the_worker_in_small_parts():
+    pixels = [np.random.default_rng(i).integers(0, 256, 3072, np.uint8).tobytes() for i in range(2000)]
+    batch = tuple(map(pd.Series, (pixels, [32] * 2000, [32] * 2000, [3] * 2000)))
+    parts = list(features.decode_chw.func(iter([batch])))
+    assert sum(len(p) for p in parts) == 2000 and max(sum(t.nbytes for t in p) for p in parts) <= PART_BYTES + 12288
+    last = np.frombuffer(pixels[-1], np.uint8).reshape(32, 32, 3).transpose(2, 0, 1).ravel() / 255.0
+    assert np.allclose(parts[-1].iloc[-1], last, atol=1e-6)
+
+
 def test_normalize_inverse_round_trip(spark, sf001):
     rows = images.normalize_channels(spark, sf001).limit(5).collect()
     t = {r.image_id: np.array(r.inverse_tensor) for r in rows}
