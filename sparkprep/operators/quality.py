@@ -22,7 +22,7 @@ copies collapses map-side) joined back to the rows; the join is skew-split by AQ
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -233,11 +233,13 @@ def with_rule_inputs(df: DataFrame, strings: Sequence[str], positions: dict[str,
 @dataclass
 class CellRules:
     """Rules 2 to 8 made ready for one table: its rows with the rules' helper columns, a condition
-    and an issue per (rule, column), and the ``(col, cause, rule_order)`` of each."""
+    and an issue per (rule, column), and the ``(col, cause, rule_order)`` of each. ``prepare`` adds
+    the helper columns to other rows of the same table."""
 
     rows: DataFrame
     rules: list[tuple[Column, Column]]
     names: list[tuple[str, str, int]]
+    prepare: Callable[[DataFrame], DataFrame]
 
 
 def cell_rules(
@@ -261,7 +263,7 @@ def cell_rules(
     rows = with_rule_inputs(df, strings, positions)
     names: list[tuple[str, str, int]] = []
     rules = cell_issue_structs(rows, numeric, strings, positions, st, miss_thr, meta=names, written=written)
-    return CellRules(rows, rules, names)
+    return CellRules(rows, rules, names, lambda some: with_rule_inputs(some, strings, positions))
 
 
 def scanned_columns(df: DataFrame, id_col: str, written: Mapping[str, str] | None = None) -> list[str]:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkprep.operators.columns import q
-from sparkprep.operators.quality import CAUSES, ROW_COL, CellRules, duplicate_issues
+from sparkprep.operators.ordered import drop_duplicates
+from sparkprep.operators.quality import CAUSES, ROW_COL, CellRules
 
 
 def current_policy(policy: DataFrame) -> DataFrame:
@@ -82,15 +83,15 @@ def repair_rows(df: DataFrame, id_col: str, cells: CellRules, decisions: DataFra
     """Apply every issue that the standing ``decisions`` accept, without an issue table between.
 
     Gives the same rows as ``apply_fixes`` with all accepted issues. Rules 2 to 8 look at one
-    row, so their fixes are one projection over ``df``; only accepted repeats of other rows are
-    joined, by id. ``repeats`` are the issues of rule 1 if they are known already.
+    row, so their fixes are one projection over ``df``. Accepted repeats of other rows go first, before
+    any helper column is made: one group-by over the rows drops them, or a join by id if ``repeats``,
+    the issues of rule 1, are known already.
     """
     row_kind = (ROW_COL, CAUSES[1])
     accepted = accepted_kinds(decisions, [row_kind, *((col, cause) for col, cause, _ in cells.names)])
-    rows = cells.rows
+    kept = df
     if row_kind in accepted:
-        repeats = duplicate_issues(df, id_col) if repeats is None else repeats
-        rows = rows.join(repeats.select(F.col("row_id").alias(id_col)), id_col, "left_anti")
+        kept = drop_duplicates(df, id_col) if repeats is None else df.join(repeats.select(F.col("row_id").alias(id_col)), id_col, "left_anti")
     fixes: dict[str, list[tuple[int, Column, Column]]] = {}
     for (col, cause, rule), (applies, issue) in zip(cells.names, cells.rules):
         if (col, cause) in accepted:
@@ -102,7 +103,7 @@ def repair_rows(df: DataFrame, id_col: str, cells: CellRules, decisions: DataFra
         for _, applies, fix in sorted(fixes.get(f.name, []), key=lambda fix: fix[0]):  # the last rule decides
             value = F.when(applies, fix if isinstance(target, T.StringType) else fix.try_cast(target)).otherwise(value)
         out.append(value.alias(f.name))
-    return rows.select(out)
+    return cells.prepare(kept).select(out)
 
 
 def repaired_type(dtype: T.DataType) -> T.DataType:

@@ -75,3 +75,12 @@ def test_effect_of_the_repair(spark, odd, tmp_path):
     want = [{(r["col"], r.rule_order): r["count"] for r in scan.groupBy("col", "rule_order").count().collect()} for scan in scans]
     assert got == {key: (want[0].get(key, 0), want[1].get(key, 0)) for key in want[0].keys() | want[1].keys()}
     assert all(after == 0 for (_, rule), (_, after) in got.items() if rule == 3) and any(before > after for before, after in got.values())
+
+
+def test_accepted_repeats_go_without_a_join(spark, capsys):
+    rows = spark.createDataFrame([(2, "a", -1.0), (1, "a", -1.0), (3, "b", None)], "id long, s string, v double")
+    decisions = spark.createDataFrame([("__row__", "duplicate row", True, 1), ("v", "negative value", True, 2)], "column_name string, cause string, accept boolean, policy_id long")
+    fixed = repair.repair_rows(rows, "id", quality.cell_rules(rows, "id"), decisions)
+    fixed.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert sorted(map(tuple, fixed.collect())) == [(1, "a", 0.0), (3, "b", None)]
