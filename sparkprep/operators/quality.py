@@ -299,7 +299,8 @@ def duplicate_issues(df: DataFrame, id_col: str, keys: Sequence[str] | None = No
     Rows are told apart by a hash first; only those whose hash repeats are compared in full.
     """
     keys = [c for c in df.columns if c != id_col] if keys is None else list(keys)
-    hashed = df.withColumn("__hash", F.xxhash64(*[q(c) for c in keys]))
+    # a row without an id is never a later one; leaving it out here gives both uses of the rows below one shuffle
+    hashed = df.where(q(id_col).isNotNull()).withColumn("__hash", F.xxhash64(*[q(c) for c in keys]))
     again = hashed.groupBy("__hash").agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select("__hash")
     flagged = flag_repeats(hashed.join(again, "__hash", "left_semi"), id_col, keys)
     return flagged.where("__repeat").select(

@@ -135,3 +135,14 @@ def test_counted_summary_equals_grouped_issue_table(spark, odd):
     grouped = quality.issue_summary(ledger.ledger_issues(led))
     counted = quality.count_issues(led, ledger.ID, numeric=ledger.NUMERIC, strings=ledger.STRINGS)
     assert sorted(map(tuple, grouped.collect())) == sorted(map(tuple, counted.collect()))
+
+
+def test_repeats_share_one_shuffle_of_the_rows(spark, tmp_path):
+    spark.range(400).selectExpr("id", "id % 300 AS a", "cast(id % 300 AS string) AS b").write.parquet(str(tmp_path / "rows"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = quality.duplicate_issues(spark.read.parquet(str(tmp_path / "rows")), "id")
+        assert sorted(r.row_id for r in found.collect()) == list(range(300, 400))
+        assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

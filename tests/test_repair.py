@@ -84,3 +84,10 @@ def test_accepted_repeats_go_without_a_join(spark, capsys):
     fixed.explain()
     assert "Join" not in capsys.readouterr().out
     assert sorted(map(tuple, fixed.collect())) == [(1, "a", 0.0), (3, "b", None)]
+
+
+def test_repaired_ledger_stores_ids_of_repeats(spark, sf001, tmp_path):
+    out = ledger.repair_ledger(spark, sf001, str(tmp_path / "out"))
+    repeats = spark.read.parquet(str(tmp_path / "out" / "repeats"))
+    assert repeats.columns == ["row_id"] and out.join(repeats, "row_id").count() == 0
+    assert out.count() + repeats.distinct().count() == ledger.load_ledger(spark, sf001).count()
