@@ -24,7 +24,7 @@ def centrality(sentences: list[np.ndarray], rounds: int = ROUNDS) -> np.ndarray:
     """A score per sentence, each given by its distinct words."""
     sizes = np.array([len(words) for words in sentences])
     holder = np.repeat(np.arange(len(sentences)), sizes)
-    word = np.unique(np.concatenate(sentences).astype(str), return_inverse=True)[1]
+    word = np.unique(np.concatenate(sentences), return_inverse=True)[1]
     score = np.ones(len(sentences))
     for _ in range(rounds):
         passed = np.bincount(holder, np.bincount(word, score[holder])[word]) - sizes * score  # nothing comes back to itself
@@ -58,7 +58,8 @@ def summarize(df: DataFrame, key: str, text: str, most_tokens: int = 100) -> Dat
 
     trimmed = F.transform(F.regexp_extract_all(text, F.lit("[^.?]*[.?]|[^.?]+"), F.lit(0)), lambda s: F.regexp_replace(s, r"(?U)^\s+|\s+\z", ""))
     parts = df.select(q(key), F.array_distinct(F.filter(trimmed, lambda s: s.rlike(r"[\p{L}\p{N}]"))).alias("parts")).where(F.size("parts") > 0)
-    counted = parts.withColumn("words", F.transform("parts", distinct_words)).withColumn("sizes", F.transform("parts", lambda s: F.size(tokenize(s))))
+    # words travel to the Python workers as numbers, which take a fraction of the memory of texts
+    counted = parts.withColumn("words", F.transform("parts", lambda s: F.transform(distinct_words(s), lambda w: F.xxhash64(w)))).withColumn("sizes", F.transform("parts", lambda s: F.size(tokenize(s))))
     chosen = counted.withColumn("chosen", choose("words", "sizes"))
     whole = F.get("sizes", F.get("chosen", F.lit(0))) <= most_tokens
     beginning = F.regexp_extract(F.get("parts", F.get("chosen", F.lit(0))), r"(?U)^(?:\s*(?:\[MASK\]|[\p{L}\p{N}]++|\S)){1,%d}" % most_tokens, 0)

@@ -35,3 +35,8 @@ def test_summaries_keep_their_laws(spark):
         assert room >= 0 and all(len(tokens(p)) > room for k, p in enumerate(parts) if k not in places)
     assert got[80] == ("one two.", 1) and got[81] == ("x y", 1) and got[85] == ("word " * 11 + "word", 0) and got[86] == ("[MASK] " * 11 + "[MASK]", 0)
     assert not {82, 83, 84} & set(got)
+
+
+def test_words_leave_spark_as_numbers(spark, capsys):
+    summaries.summarize(spark.createDataFrame([(1, "One two. Two three.")], "id long, text string"), "id", "text").explain()
+    assert "xxhash64" in capsys.readouterr().out
