@@ -91,3 +91,12 @@ def test_repaired_ledger_stores_ids_of_repeats(spark, sf001, tmp_path):
     repeats = spark.read.parquet(str(tmp_path / "out" / "repeats"))
     assert repeats.columns == ["row_id"] and out.join(repeats, "row_id").count() == 0
     assert out.count() + repeats.distinct().count() == ledger.load_ledger(spark, sf001).count()
+
+
+def test_review_sorts_issues_without_their_names(spark, sf001, monkeypatch):
+    sorted_columns, number = [], ledger.ordered.with_row_id
+    monkeypatch.setattr(ledger.ordered, "with_row_id", lambda df, *a, **b: sorted_columns.append(df.columns) or number(df, *a, **b))
+    got = ledger.issue_review_table(spark, sf001).select("row_id", "col", "rule_order", "cause", "sugg_val")
+    want = ledger.ledger_issues(ledger.load_ledger(spark, sf001)).select(*got.columns)
+    assert sorted_columns == [["row_id", "col_pos", "rule_order", "sugg_val"]]
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
