@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkprep.operators import chain, ordered
+from sparkprep.plans import files
 
 # made-up rows: a repeat, an infinity, gaps and text to parse
 ROWS = [
@@ -50,3 +51,9 @@ def test_fill_in_order_across_buckets(spark):
     assert fwd == {i: float(i - i % 5) for i in range(53)}
     bwd = {r.i: r.v for r in ordered.fill_in_order(df, ["v"], [F.col("i")], backward=True, rows_per_bucket=4).collect()}
     assert bwd == {i: (float(i + (5 - i % 5) % 5) if i + (5 - i % 5) % 5 < 53 else None) for i in range(53)}
+
+
+def test_cleaning_stores_the_kept_rows_once(spark, sf001, tmp_path):
+    cleaned = files.clean_ledger_chain(spark, sf001, str(tmp_path / "out"))
+    kept = spark.read.parquet(str(tmp_path / "out" / "kept"))
+    assert kept.count() == cleaned.count() == cleaned.join(kept, cleaned["row_id"] == kept["row_no"]).count()
