@@ -33,6 +33,7 @@ from sparkprep.functions import stats
 from sparkprep.functions.text import CURRENCY_PATTERN, HTTP_PREFIX_PATTERN, currency_number, strip_http_prefix
 from sparkprep.operators.columns import columns_of_kind, is_missing, q
 from sparkprep.operators.ordered import flag_repeats
+from sparkprep.session import new_output_dir
 
 ROW_COL = "__ROW__"
 
@@ -340,6 +341,20 @@ def all_issues(df: DataFrame, id_col: str, cells: CellRules, written: Mapping[st
     return duplicate_issues(df, id_col, scanned_columns(df, id_col, written)).unionByName(explode_issues(cells.rows, id_col, cells.rules))
 
 
+def count_repeats(df: DataFrame, columns: Sequence[str]) -> int:
+    """How many rows equal an earlier one in ``columns``: their number minus that of distinct rows.
+
+    All rows are shuffled as hashes only; whole rows are grouped where a hash comes again. Those
+    hashes are stored first, so that Spark knows their size and can send them to the rows.
+    """
+    hashed = df.select(F.xxhash64(*[q(c) for c in columns]).alias("__hash"), *[q(c) for c in columns])
+    folder = new_output_dir(df.sparkSession, "repeated-hashes")
+    hashed.groupBy("__hash").agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select("__hash").write.parquet(folder)
+    alike = hashed.join(df.sparkSession.read.parquet(folder), "__hash", "left_semi")
+    groups = alike.groupBy(*[q(c) for c in columns]).agg(F.count(F.lit(1)).alias("__n"))
+    return int(groups.agg(F.sum(F.col("__n") - 1)).first()[0] or 0)
+
+
 def count_issues(
     df: DataFrame,
     id_col: str,
@@ -347,20 +362,19 @@ def count_issues(
     strings: Sequence[str] | None = None,
     miss_thr: float = 0.5,
     iqr_k: float = 1.5,
+    cells: CellRules | None = None,
 ) -> DataFrame:
     """Issues per (col, cause) without building the issue table.
 
-    Rules 2 to 8 are one aggregate with a ``count_if`` per (rule, column); rule 1 is the
-    number of rows minus the number of distinct row values, from a map-side combined
-    group-by. Nothing is exploded and no row is joined back, so the summary costs the
-    statistics passes plus two more reads of the table.
+    Rules 2 to 8 are one aggregate with a ``count_if`` per (rule, column) and rule 1 is
+    ``count_repeats``. Nothing is exploded, so the summary costs the statistics passes
+    plus three more reads of the table. ``cells``, the rules made ready for ``df``, saves
+    the statistics passes.
     """
     columns = scanned_columns(df, id_col)
-    cells = cell_rules(df, id_col, numeric, strings, miss_thr, iqr_k)
+    cells = cells or cell_rules(df, id_col, numeric, strings, miss_thr, iqr_k)
     counts = cells.rows.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"c{i}") for i, (cond, _) in enumerate(cells.rules)]).first() if cells.rules else None
-    groups = df.groupBy(*[q(c) for c in columns]).agg(F.count(F.lit(1)).alias("__n"))
-    repeats = groups.agg(F.sum(F.col("__n") - 1)).first()[0] or 0
-    rows = [(ROW_COL, CAUSES[1], 1, int(repeats))]
+    rows = [(ROW_COL, CAUSES[1], 1, count_repeats(df, columns))]
     totals: dict[tuple[str, str], list] = {}
     for i, (col, cause, rule) in enumerate(cells.names):
         slot = totals.setdefault((col, cause), [rule, 0])

@@ -146,3 +146,10 @@ def test_repeats_share_one_shuffle_of_the_rows(spark, tmp_path):
         assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_repeats_are_counted_by_whole_rows(spark):
+    """Nulls that change places give equal hashes, but not equal rows."""
+    rows = spark.createDataFrame([(1, "a", None, 0.0), (2, None, "a", 0.0), (3, "a", None, -0.0), (4, None, None, None), (5, None, None, None), (6, "b", "b", float("nan"))], "id long, s string, t string, v double")
+    assert quality.count_repeats(rows, ["s", "t", "v"]) == 2
+    assert quality.count_repeats(rows.limit(0), ["s", "t", "v"]) == 0

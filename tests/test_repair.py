@@ -100,3 +100,13 @@ def test_review_sorts_issues_without_their_names(spark, sf001, monkeypatch):
     want = ledger.ledger_issues(ledger.load_ledger(spark, sf001)).select(*got.columns)
     assert sorted_columns == [["row_id", "col_pos", "rule_order", "sugg_val"]]
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_effect_takes_the_statistics_of_the_ledger_once(spark, sf001, monkeypatch):
+    """The rules made for the repair also count the issues before it."""
+    known, counts = [], spark.createDataFrame([("visits", 2, 1)], "col string, rule_order int, n_issues long")
+    monkeypatch.setattr(quality, "cell_rules", lambda *a: "rules of the ledger")
+    monkeypatch.setattr(ledger, "_repair", lambda spark, data_dir, led, cells, out: led)
+    monkeypatch.setattr(quality, "count_issues", lambda *a, cells=None, **b: known.append(cells) or counts)
+    ledger.repair_effect(spark, sf001)
+    assert known == ["rules of the ledger", None]
